@@ -68,6 +68,12 @@ def rmse(predictions: DataFrame, label_col: str = "rating", prediction_col: str
     return row["rmse"], int(row["n"])
 
 
+def rmse_frame(predictions: DataFrame, label_col: str = "rating", prediction_col: str = "prediction") -> DataFrame:
+    """One row: rmse (null with no rows) and scored_rows."""
+    err = F.col(prediction_col) - F.col(label_col)
+    return predictions.agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.count("*").alias("scored_rows"))
+
+
 def fit_factors(
     triples: DataFrame, grid: list[tuple[int, int, float]] | None = None, train_share: float = 0.8,
     seed: int = 42, fit_share: float = 0.75,
@@ -103,7 +109,7 @@ def fit_factors(
     return FactorFit(model, rank, max_iter, reg, test_rmse, scored_rows, mean_rmse, validation)
 
 
-def _k_bucket(k):
+def k_bucket(k):
     """Smallest power of two at least ``k``: users with similar list sizes share one call."""
     return F.pow(F.lit(2), F.ceil(F.log2(k.cast("double")))).cast("int")
 
@@ -118,7 +124,7 @@ def top_items(model: ALSModel, wants: DataFrame) -> DataFrame:
     the few distinct buckets are served one call each.
     """
     with_factors = wants.join(model.userFactors.select(F.col("id").alias("user_idx")), "user_idx")
-    bucketed = with_factors.withColumn("_k", _k_bucket(F.col("k"))).persist()
+    bucketed = with_factors.withColumn("_k", k_bucket(F.col("k"))).persist()
     buckets = sorted(r["_k"] for r in bucketed.select("_k").distinct().collect())
     parts = []
     for k in buckets:

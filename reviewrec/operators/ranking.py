@@ -26,12 +26,14 @@ def top_n_per_group(
     """Rows ranked 1..n within each group by ``order_by`` (a total order).
 
     ``n`` is a literal or the name of a per-row column holding the group's
-    limit. ``salt`` (defaults to a hash of the ordering columns) decides how
-    a group is spread before the exact final ranking.
+    limit. ``salt`` (defaults to a hash of the row's other columns) decides
+    how a group is spread before the exact final ranking; it must be
+    deterministic so a retried task places rows the same way.
     """
     limit = F.lit(n) if isinstance(n, int) else F.col(n)
     if salt is None:
-        salt = F.pmod(F.hash(*order_by), F.lit(salt_buckets))
+        others = [F.col(c) for c in df.columns if c not in group_cols]
+        salt = F.pmod(F.hash(*others), F.lit(salt_buckets))
     salted = df.withColumn("_salt", salt)
     first = Window.partitionBy(*group_cols, "_salt").orderBy(*order_by)
     partial = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= limit)

@@ -289,3 +289,77 @@ def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.sample_users(stats.active_users(run_for(spark, data_dir).staged))
+
+
+# ------------------------------------------------------------- chart bundle
+
+CHART_COLUMNS = ["panel", "label", "x", "x_end", "y"]
+
+
+def _panel(name: str, df: DataFrame, label=None, x=None, x_end=None, y=None) -> DataFrame:
+    def col(c, kind):
+        if c is None:
+            return F.lit(None).cast(kind)
+        return (F.col(c) if isinstance(c, str) else c).cast(kind)
+
+    return df.select(
+        F.lit(name).alias("panel"), col(label, "string").alias("label"), col(x, "double").alias("x"),
+        col(x_end, "double").alias("x_end"), col(y, "double").alias("y"),
+    )
+
+
+def chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data of the sixteen report panels in one long table.
+
+    Columns: panel, label, x, x_end (histogram bin end), y. Overview panels
+    come from the staged rows, sentiment panels from the learned scores,
+    recommendation panels from serving every request with the fitted
+    models, and summary panels from the run's headline numbers.
+    """
+    run = run_for(spark, data_dir)
+    staged = run.staged
+    users, items = run.index
+    matrix = run.learned_matrix
+    recs = recommendations(spark, data_dir).persist()
+    labelled = sent.label_sentiment(staged)
+    trend = stats.rating_sentiment_trend(matrix).first()
+    summary = reports.run_summary(staged, users, items, run.sentiment.auc, recs).first().asDict()
+    summary_rows = spark.createDataFrame(
+        [(k, float(v) if v is not None else None) for k, v in summary.items()], "label string, y double"
+    )
+    size_keys = ["total_reviews", "unique_users", "unique_products", "matrix_users", "matrix_products"]
+    sentiment_keys = ["positive_reviews", "negative_reviews", "positive_ratio", "sentiment_auc"]
+    rec_keys = ["total_recommendations", "avg_predicted_rating"]
+    trend_rows = spark.createDataFrame(
+        [("slope", trend["slope"]), ("intercept", trend["intercept"])], "label string, y double"
+    )
+    panels = [
+        _panel("rating_distribution", stats.rating_distribution(staged), x="rating", y="count"),
+        _panel("text_length_histogram", stats.text_length_histogram(staged), label="bin", x="lower", x_end="upper", y="count"),
+        _panel("top_users", stats.top_users(staged), label="user_id", x="rank", y="review_count"),
+        _panel("top_products", stats.top_products(staged), label="parent_asin", x="rank", y="review_count"),
+        _panel("sentiment_distribution", stats.sentiment_distribution(labelled), label="label", x="count", y="percentage"),
+        _panel(
+            "sentiment_score_histogram", stats.equal_width_histogram(matrix, F.col("sentiment_score"), 30),
+            label="bin", x="lower", x_end="upper", y="count",
+        ),
+        _panel("rating_vs_sentiment", matrix, label="review_id", x="rating", y="sentiment_score"),
+        _panel("rating_vs_sentiment_trend", trend_rows, label="label", y="y"),
+        _panel("original_vs_enhanced", matrix, label="review_id", x="rating", y="enhanced_rating"),
+        _panel(
+            "predicted_rating_histogram", reports.predicted_rating_histogram(recs),
+            label="bin", x="lower", x_end="upper", y="count",
+        ),
+        _panel("recommendations_per_request", reports.recommendations_per_request(run.requests, recs),
+               label="request_id", y="recommendations"),
+        _panel("recommendation_quality_bands", reports.recommendation_quality_bands(recs), label="band", y="count"),
+        _panel("avg_prediction_per_request", reports.avg_prediction_per_request(recs), label="request_id",
+               x="recommendations", y="avg_predicted_rating"),
+        _panel("summary_sizes", summary_rows.where(F.col("label").isin(size_keys)), label="label", y="y"),
+        _panel("summary_sentiment", summary_rows.where(F.col("label").isin(sentiment_keys)), label="label", y="y"),
+        _panel("summary_recommendations", summary_rows.where(F.col("label").isin(rec_keys)), label="label", y="y"),
+    ]
+    out = panels[0]
+    for p in panels[1:]:
+        out = out.unionByName(p)
+    return out
