@@ -16,20 +16,26 @@ from reviewrec.sources.schemas import REVIEW_COLUMNS
 REVIEW_FIELDS = ["user_id", "parent_asin", "rating", "text"]
 STAGED_COLUMNS = ["review_id", "user_id", "parent_asin", "rating", "text", "title"]
 
-# Checks in the order they are reported; the first failing one is the reason.
-VALIDATION_CHECKS = [
-    ("null_user_id", F.col("user_id").isNull()),
-    ("null_parent_asin", F.col("parent_asin").isNull()),
-    ("null_rating", F.col("rating").isNull()),
-    ("nan_rating", F.isnan(F.col("rating"))),
-    ("null_text", F.col("text").isNull()),
-]
+# Reasons in the order the checks run; the first failing one is reported.
+VALIDATION_REASONS = ["null_user_id", "null_parent_asin", "null_rating", "nan_rating", "null_text"]
+
+
+def validation_checks() -> list[tuple[str, Column]]:
+    """(reason, failing condition) pairs in check order."""
+    failed = [
+        F.col("user_id").isNull(),
+        F.col("parent_asin").isNull(),
+        F.col("rating").isNull(),
+        F.isnan(F.col("rating")),
+        F.col("text").isNull(),
+    ]
+    return list(zip(VALIDATION_REASONS, failed))
 
 
 def rejection_reason() -> Column:
     """Name of the first failing check, or null for a usable record."""
     reason = F.lit(None).cast("string")
-    for name, failed in reversed(VALIDATION_CHECKS):
+    for name, failed in reversed(validation_checks()):
         reason = F.when(failed, F.lit(name)).otherwise(reason)
     return reason
 
