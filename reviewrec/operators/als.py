@@ -10,6 +10,7 @@ user or product has no factors are dropped, not filled.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -76,11 +77,13 @@ def rmse_frame(predictions: DataFrame, label_col: str = "rating", prediction_col
 
 def fit_factors(
     triples: DataFrame, grid: list[tuple[int, int, float]] | None = None, train_share: float = 0.8,
-    seed: int = 42, fit_share: float = 0.75,
+    seed: int = 42, fit_share: float = 0.75, parallelism: int = 4,
 ) -> FactorFit:
     """Select over ``grid`` (rank, max_iter, reg_param), refit, test.
 
-    ``triples`` holds review_id, user, item and rating.
+    ``triples`` holds review_id, user, item and rating. Grid points are
+    fitted by up to ``parallelism`` concurrent Spark jobs; every fit is
+    seeded, so the choice does not depend on their timing.
     """
     grid = grid or LIVE_GRID
     train, test = split_triples(triples, train_share, seed)
@@ -91,11 +94,18 @@ def fit_factors(
     else:
         fit_part, val_part = split_triples(train, fit_share, seed + 1)
         fit_part = fit_part.persist()
-        for rank, max_iter, reg in grid:
+        val_part = val_part.persist()
+
+        def judge(point):
+            rank, max_iter, reg = point
             model = als_estimator(rank, max_iter, reg, seed).fit(fit_part)
             score, _ = rmse(predict_ratings(model, val_part))
-            validation.append((rank, max_iter, reg, score))
+            return (rank, max_iter, reg, score)
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            validation = list(pool.map(judge, grid))
         fit_part.unpersist()
+        val_part.unpersist()
         scored = [v for v in validation if v[3] is not None]
         best = min(scored, key=lambda v: (v[3], v[0], v[1], v[2]))[:3] if scored else grid[0]
     rank, max_iter, reg = best
@@ -109,9 +119,15 @@ def fit_factors(
     return FactorFit(model, rank, max_iter, reg, test_rmse, scored_rows, mean_rmse, validation)
 
 
-def k_bucket(k):
-    """Smallest power of two at least ``k``: users with similar list sizes share one call."""
-    return F.pow(F.lit(2), F.ceil(F.log2(k.cast("double")))).cast("int")
+def k_bucket(k, base: int = 8):
+    """Smallest power of ``base`` at least ``k``: users with similar list sizes share one call.
+
+    Scoring work is the same however users are grouped (each user is scored
+    against every item once); coarser buckets mean fewer jobs, at the price
+    of fetching up to ``base`` times the rows a user needs.
+    """
+    exponent = F.ceil(F.log(float(base), F.greatest(k, F.lit(1)).cast("double")) - F.lit(1e-9))
+    return F.pow(F.lit(base), exponent).cast("int")
 
 
 def top_items(model: ALSModel, wants: DataFrame) -> DataFrame:
@@ -120,7 +136,7 @@ def top_items(model: ALSModel, wants: DataFrame) -> DataFrame:
     ``wants`` holds (user_idx, k). ``recommendForUserSubset`` scores users
     against items block by block and keeps a bounded top-k per user, so the
     user-by-item matrix is never materialised. Users are grouped by k rounded
-    up to a power of two, so one heavy reviewer does not raise k for all;
+    up to a power of eight, so one heavy reviewer does not raise k for all;
     the few distinct buckets are served one call each.
     """
     with_factors = wants.join(model.userFactors.select(F.col("id").alias("user_idx")), "user_idx")

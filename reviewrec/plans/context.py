@@ -21,7 +21,7 @@ from reviewrec.operators.prepare import load_reviews
 from reviewrec.operators.recommend import product_display
 from reviewrec.operators.sentiment import fit_sentiment, score_sentiment, sentiment_inputs
 from reviewrec.plans.workspace import shared_folder
-from reviewrec.sources.tables import read_products, read_requests, read_reviews
+from reviewrec.sources.tables import read_products, read_requests, read_reviews, spread_to_parallelism
 
 _RUNS: dict[tuple[int, str], "Run"] = {}
 
@@ -36,7 +36,7 @@ class Run:
 
     @cached_property
     def raw_reviews(self) -> DataFrame:
-        return read_reviews(self.spark, self.data_dir)
+        return spread_to_parallelism(read_reviews(self.spark, self.data_dir), "review_id")
 
     @cached_property
     def raw_products(self) -> DataFrame:
