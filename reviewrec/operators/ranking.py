@@ -2,10 +2,12 @@
 
 A window partitioned by the group key sends each group to one task. When
 one key holds a large share of the rows (a very active user, a bestseller)
-that task sorts all of them. Ranking first within (group, salt) spreads a
-hot group over ``salt_buckets`` tasks; only ``n`` rows per salt survive to
-the second, exact ranking per group. With a literal ``n`` Spark also adds a
-partial group limit before each shuffle.
+that task would sort all of them. With a literal ``n`` Spark plans a
+partial group limit (``WindowGroupLimit``) in every map task, so at most
+``n`` rows per group and task reach the shuffle. A per-row limit column
+defeats that optimisation; then rows are first ranked within (group, salt),
+which spreads a hot group over ``salt_buckets`` tasks, and only ``n`` rows
+per salt survive to the exact ranking per group.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ def top_n_per_group(
     how a group is spread before the exact final ranking; it must be
     deterministic so a retried task places rows the same way.
     """
+    final = Window.partitionBy(*group_cols).orderBy(*order_by)
+    if isinstance(n, int) and salt is None:
+        ranked = df.withColumn(rank_col, F.row_number().over(final))
+        return ranked.where(F.col(rank_col) <= n)
     limit = F.lit(n) if isinstance(n, int) else F.col(n)
     if salt is None:
         others = [F.col(c) for c in df.columns if c not in group_cols]
@@ -37,6 +43,5 @@ def top_n_per_group(
     salted = df.withColumn("_salt", salt)
     first = Window.partitionBy(*group_cols, "_salt").orderBy(*order_by)
     partial = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= limit)
-    final = Window.partitionBy(*group_cols).orderBy(*order_by)
     ranked = partial.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= limit)
     return ranked.drop("_salt", "_r")

@@ -89,8 +89,14 @@ def fit_sentiment(
     staged: DataFrame, train_share: float = 0.8, seed: int = 42, num_features: int = NUM_FEATURES,
     max_iter: int = 100,
 ) -> SentimentFit:
-    """Fit on the training part of the polar reviews; evaluate on the rest."""
-    split = train_test_split(polar_reviews(sentiment_inputs(staged)), train_share, seed)
+    """Fit on the training part of the polar reviews; evaluate on the rest.
+
+    ``staged`` may already hold ``cleaned_text`` and ``sentiment_label``
+    (``sentiment_inputs``), so a caller that persists the cleaned rows cleans
+    each text once for fitting, evaluation and scoring.
+    """
+    rows = staged if {"cleaned_text", "sentiment_label"} <= set(staged.columns) else sentiment_inputs(staged)
+    split = train_test_split(polar_reviews(rows), train_share, seed)
     train = split.where(F.col("part") == "train")
     test = split.where(F.col("part") == "test")
     sizes = train.agg(F.count("*").alias("n"), F.sum("sentiment_label").alias("pos")).first()

@@ -57,14 +57,19 @@ class Run:
         users, items = build_id_index(self.staged)
         return users.persist(StorageLevel.MEMORY_AND_DISK), items.persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def sentiment_rows(self) -> DataFrame:
+        """Staged rows with cleaned_text and sentiment_label, cleaned once."""
+        return sentiment_inputs(self.staged).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def sentiment(self):
-        return fit_sentiment(self.staged)
+        return fit_sentiment(self.sentiment_rows)
 
     @cached_property
     def scored(self) -> DataFrame:
         """Every staged row with cleaned_text, sentiment_label and the learned score."""
-        rows = score_sentiment(self.sentiment.model, sentiment_inputs(self.staged))
+        rows = score_sentiment(self.sentiment.model, self.sentiment_rows)
         return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property

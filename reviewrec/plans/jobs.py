@@ -113,8 +113,7 @@ def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF entries of every staged row; IDF fitted on the training split."""
-    staged = run_for(spark, data_dir).staged
-    rows = feat.with_cleaned_text(staged)
+    rows = run_for(spark, data_dir).sentiment_rows
     train = sent.train_test_split(sent.polar_reviews(rows)).where(F.col("part") == "train")
     features: PipelineModel = feat.fit_idf(train)
     return feat.tf_idf_entries(rows, features, ["review_id"])
