@@ -37,13 +37,24 @@ class FactorFit:
     validation: list = field(default_factory=list)
 
 
-def als_estimator(rank: int, max_iter: int, reg_param: float, seed: int = 42) -> ALS:
+def als_estimator(rank: int, max_iter: int, reg_param: float, seed: int = 42, blocks: int = 10) -> ALS:
+    """Explicit-feedback, non-negative ALS; cold-start rows are dropped when scoring.
+
+    ``blocks`` sets both the user and the item block count, the parallelism
+    of every iteration.
+    """
     return ALS(
         userCol="user", itemCol="item", ratingCol="rating", rank=rank, maxIter=max_iter,
         regParam=reg_param, nonnegative=True, coldStartStrategy="drop", seed=seed,
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
 
 
+def default_blocks(df: DataFrame) -> int:
+    """One block per core of the cluster, and never fewer than MLlib's default of 10."""
+    return max(10, df.sparkSession.sparkContext.defaultParallelism)
+
+
 def split_triples(triples: DataFrame, train_share: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """(train, test) by a seeded hash of review_id."""
     part = seeded_split(F.col("review_id"), train_share, seed)
@@ -86,6 +97,7 @@ def fit_factors(
     seeded, so the choice does not depend on their timing.
     """
     grid = grid or LIVE_GRID
+    blocks = default_blocks(triples)
     train, test = split_triples(triples, train_share, seed)
     train = train.persist()
     validation = []
@@ -98,7 +110,7 @@ def fit_factors(
 
         def judge(point):
             rank, max_iter, reg = point
-            model = als_estimator(rank, max_iter, reg, seed).fit(fit_part)
+            model = als_estimator(rank, max_iter, reg, seed, blocks).fit(fit_part)
             score, _ = rmse(predict_ratings(model, val_part))
             return (rank, max_iter, reg, score)
 
@@ -109,7 +121,7 @@ def fit_factors(
         scored = [v for v in validation if v[3] is not None]
         best = min(scored, key=lambda v: (v[3], v[0], v[1], v[2]))[:3] if scored else grid[0]
     rank, max_iter, reg = best
-    model = als_estimator(rank, max_iter, reg, seed).fit(train)
+    model = als_estimator(rank, max_iter, reg, seed, blocks).fit(train)
     predictions = predict_ratings(model, test).persist()
     test_rmse, scored_rows = rmse(predictions)
     mean = train.agg(F.avg("rating")).first()[0]
@@ -140,7 +152,7 @@ def top_items(model: ALSModel, wants: DataFrame) -> DataFrame:
     the few distinct buckets are served one call each.
     """
     with_factors = wants.join(model.userFactors.select(F.col("id").alias("user_idx")), "user_idx")
-    bucketed = with_factors.withColumn("_k", k_bucket(F.col("k"))).persist()
+    bucketed = with_factors.withColumn("_k", k_bucket(F.col("k")))
     buckets = sorted(r["_k"] for r in bucketed.select("_k").distinct().collect())
     parts = []
     for k in buckets:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewrec.operators import als as als_ops
 from reviewrec.operators import features as feat
+from reviewrec.operators import insights
 from reviewrec.operators import prepare as prep
 from reviewrec.operators import reports
 from reviewrec.operators import sentiment as sent
@@ -290,6 +291,19 @@ def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.sample_users(stats.active_users(run_for(spark, data_dir).staged))
 
 
+# ------------------------------------------------------------------ insights
+
+
+def sentiment_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polar reviews whose learned sentiment contradicts their stars."""
+    return insights.sentiment_disagreements(run_for(spark, data_dir).scored)
+
+
+def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: stars, learned sentiment, blended rating and disagreements."""
+    return insights.product_sentiment_summary(run_for(spark, data_dir).learned_matrix)
+
+
 # ------------------------------------------------------------- chart bundle
 
 CHART_COLUMNS = ["panel", "label", "x", "x_end", "y"]

@@ -53,3 +53,12 @@ def test_served_lists_skip_seen_items_and_rank_contiguously(spark, sf001, run):
                                          F.countDistinct("product_id").alias("d"))
     assert per.where("n != m or n != d").count() == 0
     assert recs.where("predicted_rating < 1 or predicted_rating > 5").count() == 0
+
+
+def test_grid_search_picks_one_point_that_beats_the_mean(spark, sf001):
+    rows = jobs.als_grid_search(spark, sf001).collect()
+    assert len(rows) == 8 and sum(r.is_best for r in rows) == 1
+    best = next(r for r in rows if r.is_best)
+    assert best.validation_rmse == min(r.validation_rmse for r in rows)
+    assert best.test_rmse < run_for(spark, sf001).tuned_factors.mean_rmse
+    assert all(r.test_rmse is None for r in rows if not r.is_best)
