@@ -12,11 +12,11 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The statement for job ``name``."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     """Jobs that have a statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -1,28 +1,28 @@
-"""Library jobs against their DuckDB reference statements, on the shipped
+"""Library jobs against the DuckDB statements of their exact results, on the shipped
 tables and on the small table copy with nulls, repeats and repeated keys."""
 
 import pytest
 
 from reviewrec.plans import jobs
-from reviewrec.plans.reference_sql import reference_sql, reference_sql_names
+from reviewrec.plans.result_sql import result_sql, result_sql_names
 from reviewrec.streaming import jobs as stream_jobs
 from tests.compare import compare, duck
 
-BATCH = [n for n in reference_sql_names() if hasattr(jobs, n)]
-STREAM = [n for n in reference_sql_names() if hasattr(stream_jobs, n)]
+BATCH = [n for n in result_sql_names() if hasattr(jobs, n)]
+STREAM = [n for n in result_sql_names() if hasattr(stream_jobs, n)]
 
 
 def test_every_statement_has_a_job():
-    assert set(reference_sql_names()) == set(BATCH) | set(STREAM)
+    assert set(result_sql_names()) == set(BATCH) | set(STREAM)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 @pytest.mark.parametrize("name", BATCH)
 def test_batch_job_matches_statement(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
-    assert compare(getattr(jobs, name)(spark, data_dir), duck(data_dir), reference_sql(name)) is None
+    assert compare(getattr(jobs, name)(spark, data_dir), duck(data_dir), result_sql(name)) is None
 
 
 @pytest.mark.parametrize("name", STREAM)
 def test_stream_job_matches_statement(spark, odd, name):
-    assert compare(getattr(stream_jobs, name)(spark, odd), duck(odd), reference_sql(name)) is None
+    assert compare(getattr(stream_jobs, name)(spark, odd), duck(odd), result_sql(name)) is None
