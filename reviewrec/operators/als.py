@@ -55,6 +55,22 @@ def default_blocks(df: DataFrame) -> int:
     return max(10, df.sparkSession.sparkContext.defaultParallelism)
 
 
+def save_factor_model(model: ALSModel, users: DataFrame, items: DataFrame, path: str) -> None:
+    """Save the model with its id dictionaries, so its integer ids stay decodable."""
+    model.write().save(f"{path}/model")
+    users.write.parquet(f"{path}/user_index")
+    items.write.parquet(f"{path}/item_index")
+
+
+def load_factor_model(spark, path: str) -> tuple[ALSModel, DataFrame, DataFrame]:
+    """(model, users, items) saved by ``save_factor_model``."""
+    return (
+        ALSModel.load(f"{path}/model"),
+        spark.read.parquet(f"{path}/user_index"),
+        spark.read.parquet(f"{path}/item_index"),
+    )
+
+
 def split_triples(triples: DataFrame, train_share: float = 0.8, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     """(train, test) by a seeded hash of review_id."""
     part = seeded_split(F.col("review_id"), train_share, seed)

@@ -109,6 +109,23 @@ def approx_text_length_quantiles(staged: DataFrame, probabilities=(0.5, 0.9, 0.9
     )
 
 
+def sentiment_score_histogram(scored: DataFrame, bins: int = 30) -> DataFrame:
+    """Histogram of sentiment scores over their observed range."""
+    return equal_width_histogram(scored, F.col("sentiment_score"), bins)
+
+
+def rating_sentiment_pairs(scored: DataFrame) -> DataFrame:
+    """Per-row (rating, sentiment score) points, every row kept."""
+    return scored.select("review_id", "rating", "sentiment_score")
+
+
+def rating_enhancement_pairs(blended: DataFrame) -> DataFrame:
+    """Per-row (rating, enhanced rating) points and their distance from y = x."""
+    return blended.select(
+        "review_id", "rating", "enhanced_rating", (F.col("enhanced_rating") - F.col("rating")).alias("difference")
+    )
+
+
 def rating_sentiment_trend(scored: DataFrame) -> DataFrame:
     """Row count and least-squares slope and intercept of score on rating."""
     return scored.agg(

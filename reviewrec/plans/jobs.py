@@ -8,6 +8,8 @@ share one fit per session and data directory (see ``context``).
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,7 @@ from reviewrec.plans.workspace import new_run_folder
 from reviewrec.sources.export import export_recommendations_csv
 from reviewrec.sources.tables import stage_parquet
 
+log = logging.getLogger("reviewrec")
 
 # ---------------------------------------------------------------- loading
 
@@ -121,8 +124,18 @@ def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged row with cleaned text, label and learned P(positive)."""
-    return run_for(spark, data_dir).scored.select(
+    """Every staged row with cleaned text, label and learned P(positive).
+
+    The held-out area under ROC is logged and written, with the split
+    sizes, to a one-row metrics table.
+    """
+    run = run_for(spark, data_dir)
+    fit = run.sentiment
+    log.info("sentiment model: held-out AUC %.4f (%d train, %d test rows)", fit.auc, fit.train_rows, fit.test_rows)
+    spark.createDataFrame(
+        [(fit.auc, fit.train_rows, fit.test_rows)], "auc double, train_rows bigint, test_rows bigint"
+    ).write.parquet(new_run_folder(spark, "sentiment_metrics"))
+    return run.scored.select(
         "review_id", "user_id", "parent_asin", "rating", "title", "cleaned_text", "sentiment_label", "sentiment_score"
     )
 
@@ -160,10 +173,16 @@ def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit ALS on 80% of the learned-score triples; parameters and test RMSE."""
+    """Fit ALS on 80% of the learned-score triples; parameters and test RMSE.
+
+    The fitted model is saved together with the two id dictionaries that
+    translate its integer ids back to user and product keys.
+    """
     run = run_for(spark, data_dir)
     fit = run.factors
     users, items = run.index
+    als_ops.save_factor_model(fit.model, users, items, new_run_folder(spark, "factor_model"))
+    log.info("ALS rank %d: test RMSE %s over %d rows (training mean: %s)", fit.rank, fit.rmse, fit.scored_rows, fit.mean_rmse)
     row = ("ALS", users.count(), items.count(), fit.rank, fit.max_iter, float(fit.reg_param), fit.rmse, fit.scored_rows)
     return spark.createDataFrame(
         [row], "model_type string, num_users bigint, num_products bigint, rank int, max_iter int, "
@@ -353,12 +372,12 @@ def chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
         _panel("top_products", stats.top_products(staged), label="parent_asin", x="rank", y="review_count"),
         _panel("sentiment_distribution", stats.sentiment_distribution(labelled), label="label", x="count", y="percentage"),
         _panel(
-            "sentiment_score_histogram", stats.equal_width_histogram(matrix, F.col("sentiment_score"), 30),
+            "sentiment_score_histogram", stats.sentiment_score_histogram(matrix),
             label="bin", x="lower", x_end="upper", y="count",
         ),
-        _panel("rating_vs_sentiment", matrix, label="review_id", x="rating", y="sentiment_score"),
+        _panel("rating_vs_sentiment", stats.rating_sentiment_pairs(matrix), label="review_id", x="rating", y="sentiment_score"),
         _panel("rating_vs_sentiment_trend", trend_rows, label="label", y="y"),
-        _panel("original_vs_enhanced", matrix, label="review_id", x="rating", y="enhanced_rating"),
+        _panel("original_vs_enhanced", stats.rating_enhancement_pairs(matrix), label="review_id", x="rating", y="enhanced_rating"),
         _panel(
             "predicted_rating_histogram", reports.predicted_rating_histogram(recs),
             label="bin", x="lower", x_end="upper", y="count",

@@ -62,3 +62,16 @@ def test_grid_search_picks_one_point_that_beats_the_mean(spark, sf001):
     assert best.validation_rmse == min(r.validation_rmse for r in rows)
     assert best.test_rmse < run_for(spark, sf001).tuned_factors.mean_rmse
     assert all(r.test_rmse is None for r in rows if not r.is_best)
+
+
+def test_model_round_trips_with_its_index(spark, run):
+    import tempfile
+
+    from reviewrec.operators.als import load_factor_model, save_factor_model
+
+    users, items = run.index
+    path = tempfile.mkdtemp(prefix="factors-") + "/m"
+    save_factor_model(run.factors.model, users, items, path)
+    model, u2, i2 = load_factor_model(spark, path)
+    assert model.rank == run.factors.rank
+    assert u2.count() == users.count() and i2.exceptAll(items).count() == 0
