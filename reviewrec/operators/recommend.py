@@ -40,7 +40,7 @@ def user_list_sizes(sizes: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def candidate_items(
-    users: DataFrame, items: DataFrame, rated: DataFrame, max_candidates: int = 100
+    users: DataFrame, items: DataFrame, rated: DataFrame, max_candidates: int = 100, chunk: int = 4096
 ) -> DataFrame:
     """For each indexed user, the first ``max_candidates`` unseen products by item_idx.
 
@@ -54,8 +54,15 @@ def candidate_items(
     """
     seen = rated.groupBy("user_id").agg(F.count("*").alias("_seen"))
     upto = F.lit(max_candidates) + F.coalesce(F.col("_seen"), F.lit(0))
-    ids = users.join(seen, "user_id", "left").select(
-        "user_id", F.explode(F.sequence(F.lit(0), upto - 1)).alias("item_idx")
+    bounds = users.join(seen, "user_id", "left").select("user_id", upto.cast("int").alias("_upto"))
+    # Ids are generated in chunks of ``chunk`` rows, and the chunks are spread
+    # over tasks first, so a very active user never becomes one huge array.
+    chunks = bounds.select(
+        "user_id", "_upto", F.explode(F.sequence(F.lit(0), ((F.col("_upto") - 1) / chunk).cast("int"))).alias("_c")
+    ).repartition("user_id", "_c")
+    start = F.col("_c") * chunk
+    ids = chunks.select(
+        "user_id", F.explode(F.sequence(start, F.least(start + chunk, F.col("_upto")) - 1)).alias("item_idx")
     )
     # Ids past the last product find no dictionary row and drop out here.
     unseen = ids.join(items, "item_idx").join(rated, ["user_id", "parent_asin"], "left_anti")

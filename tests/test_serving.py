@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from reviewrec.functions.ratings import clip_prediction, enhanced_rating, positive_probability
@@ -62,12 +64,13 @@ def test_serving_matches_brute_force(spark):
     assert {r.product_title for r in got if r.product_id.endswith(("3", "7"))} <= {"Unknown Product"}
 
 
-def test_capped_candidates_are_first_unseen_by_id(spark):
+@pytest.mark.parametrize("chunk", [4096, 3])
+def test_capped_candidates_are_first_unseen_by_id(spark, chunk):
     staged, requests = _world(spark)
     users, items = build_id_index(staged)
     asked = requests.where("user_id is not null").select("user_id").distinct().join(users.select("user_id"), "user_id", "left_semi")
     rated = rated_items(staged, asked)
-    got = candidate_items(asked, items, rated, max_candidates=4).collect()
+    got = candidate_items(asked, items, rated, max_candidates=4, chunk=chunk).collect()
     seen = {(r.user_id, r.parent_asin) for r in staged.collect()}
     idx = sorted((r.item_idx, r.parent_asin) for r in items.collect())
     want = []
