@@ -96,12 +96,13 @@ def rank_unseen(
     """Each user's top unseen products from scored candidates.
 
     ``candidates``: (user_idx, item_idx, raw_prediction), holding at least each
-    user's top ``n + seen`` items; ``rated_idx``: seen (user_idx, item_idx);
-    ``sizes``: (user_idx, n). Ordered by raw prediction descending, then
-    product id ascending, so predictions above 5 keep their order although
-    they serve as 5.0.
+    user's top ``n + seen`` items; ``rated_idx``: seen (user_idx, item_idx),
+    or None when the candidates already exclude them; ``sizes``:
+    (user_idx, n). Ordered by raw prediction descending, then product id
+    ascending, so predictions above 5 keep their order although they serve
+    as 5.0.
     """
-    unseen = candidates.join(rated_idx, ["user_idx", "item_idx"], "left_anti")
+    unseen = candidates if rated_idx is None else candidates.join(rated_idx, ["user_idx", "item_idx"], "left_anti")
     named = unseen.join(items, "item_idx").join(sizes.select("user_idx", "n"), "user_idx")
     order = [F.col("raw_prediction").desc(), F.col("parent_asin").asc()]
     return top_n_per_group(named, ["user_idx"], order, "n").select(

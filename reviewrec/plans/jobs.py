@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from reviewrec.operators import als as als_ops
 from reviewrec.operators import features as feat
 from reviewrec.operators import insights
+from reviewrec.operators.blockscore import top_unseen
 from reviewrec.operators import prepare as prep
 from reviewrec.operators import reports
 from reviewrec.operators import sentiment as sent
@@ -226,7 +227,8 @@ def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _als_scorer(model):
-    return {"score_top": lambda wants: als_ops.top_items(model, wants)}
+    """Exact best-n unseen products per user, scored block by block from the factors."""
+    return {"score_unseen": lambda wants, seen: top_unseen(model.userFactors, model.itemFactors, wants, seen)}
 
 
 def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

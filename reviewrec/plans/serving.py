@@ -33,11 +33,15 @@ def user_lists(
     score_top: Callable[[DataFrame], DataFrame] | None = None,
     score_pairs: Callable[[DataFrame], DataFrame] | None = None,
     max_candidates: int | None = None,
+    score_unseen: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """(user_idx, rank, parent_asin, item_idx, raw_prediction, predicted_rating).
 
-    Uncapped: ``score_top`` gets (user_idx, k) with k = n + seen and returns
-    (user_idx, item_idx, raw_prediction); the top n unseen are among them.
+    Uncapped, one of two scorers: ``score_unseen`` gets (user_idx, n) and the
+    seen (user_idx, item_idx) pairs and returns each user's best n unseen
+    (user_idx, item_idx, raw_prediction); ``score_top`` gets (user_idx, k)
+    with k = n + seen and returns each user's top k, among which the top n
+    unseen lie.
     Capped: the first ``max_candidates`` unseen products by id are scored by
     ``score_pairs`` ((user_idx, item_idx, user_id, parent_asin) in,
     raw_prediction added) and ranked.
@@ -45,7 +49,11 @@ def user_lists(
     sizes = request_sizes(requests)
     wants = user_list_sizes(sizes, users)
     rated = rated_items(staged, wants.select("user_id"))
-    if max_candidates is None:
+    if max_candidates is None and score_unseen is not None:
+        rated_idx = rated.join(items, "parent_asin").join(users, "user_id").select("user_idx", "item_idx")
+        cands = score_unseen(wants.select("user_idx", "n"), rated_idx)
+        ranked = rank_unseen(cands, None, items, wants)
+    elif max_candidates is None:
         rated_idx = rated.join(items, "parent_asin").join(users, "user_id").select("user_idx", "item_idx")
         seen = rated_idx.groupBy("user_idx").agg(F.count("*").alias("_seen"))
         k = F.col("n") + F.coalesce(F.col("_seen"), F.lit(0))

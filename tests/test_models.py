@@ -75,3 +75,39 @@ def test_model_round_trips_with_its_index(spark, run):
     model, u2, i2 = load_factor_model(spark, path)
     assert model.rank == run.factors.rank
     assert u2.count() == users.count() and i2.exceptAll(items).count() == 0
+
+
+def test_block_scorer_equals_brute_force_and_mllib_top_k(spark, run):
+    from reviewrec.operators.als import top_items
+    from reviewrec.operators.blockscore import top_unseen
+
+    model = run.factors.model
+    users, items = run.index
+    seen = run.triples.select(F.col("user").alias("user_idx"), F.col("item").alias("item_idx")).distinct()
+    wants = model.userFactors.select(F.col("id").alias("user_idx")).orderBy("user_idx").limit(40).withColumn("n", F.lit(7))
+    got = {}
+    for r in top_unseen(model.userFactors, model.itemFactors, wants, seen, block_size=16).collect():
+        got.setdefault(r.user_idx, []).append((r.item_idx, r.raw_prediction))
+    uf = {r.id: np.array(r.features, dtype=np.float32) for r in model.userFactors.collect()}
+    itf = {r.id: np.array(r.features, dtype=np.float32) for r in model.itemFactors.collect()}
+    seen_by = {}
+    for r in seen.collect():
+        seen_by.setdefault(r.user_idx, set()).add(r.item_idx)
+    for row in wants.collect():
+        u = row.user_idx
+        scored = sorted(((-float(uf[u] @ v), i) for i, v in itf.items() if i not in seen_by.get(u, set())))[:7]
+        # Up to n rows per item block come back; the best n of them are the answer.
+        mine = sorted(got.get(u, []), key=lambda t: (-t[1], t[0]))[:7]
+        assert len(mine) == len(scored)
+        assert all(abs(-a[0] - b[1]) < 1e-5 for a, b in zip(scored, mine))
+        assert [i for _, i in scored] == [i for i, _ in mine] or len({round(-a[0], 5) for a in scored}) < 7
+    # The MLlib top-k path serves the same lists.
+    k = wants.join(seen.groupBy("user_idx").count(), "user_idx", "left").select(
+        "user_idx", (F.col("n") + F.coalesce(F.col("count"), F.lit(0))).alias("k"))
+    mllib = top_items(model, k).join(seen, ["user_idx", "item_idx"], "left_anti")
+    best = {}
+    for r in mllib.collect():
+        best.setdefault(r.user_idx, []).append((r.raw_prediction, r.item_idx))
+    for u, lst in best.items():
+        top = sorted(lst, key=lambda t: (-t[0], t[1]))[:7]
+        assert [round(s, 4) for s, _ in top] == [round(s, 4) for _, s in sorted(got[u], key=lambda t: (-t[1], t[0]))[:7]]
