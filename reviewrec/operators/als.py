@@ -10,6 +10,7 @@ user or product has no factors are dropped, not filled.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -50,9 +51,17 @@ def als_estimator(rank: int, max_iter: int, reg_param: float, seed: int = 42, bl
     )
 
 
-def default_blocks(df: DataFrame) -> int:
-    """One block per core of the cluster, and never fewer than MLlib's default of 10."""
-    return max(10, df.sparkSession.sparkContext.defaultParallelism)
+# Training ratings per ALS block: every iteration runs one task per block,
+# so blocks much smaller than this cost more in scheduling than they gain.
+RATINGS_PER_BLOCK = 25_000
+
+
+def default_blocks(df: DataFrame, ratings: int) -> int:
+    """Blocks for ``ratings`` training rows: about RATINGS_PER_BLOCK each, at
+    most one per core of the cluster (and at least MLlib's default of 10 on
+    a large input)."""
+    most = max(10, df.sparkSession.sparkContext.defaultParallelism)
+    return max(1, min(most, math.ceil(ratings / RATINGS_PER_BLOCK)))
 
 
 def save_factor_model(model: ALSModel, users: DataFrame, items: DataFrame, path: str) -> None:
@@ -113,9 +122,9 @@ def fit_factors(
     seeded, so the choice does not depend on their timing.
     """
     grid = grid or LIVE_GRID
-    blocks = default_blocks(triples)
     train, test = split_triples(triples, train_share, seed)
     train = train.persist()
+    blocks = default_blocks(triples, train.count())
     validation = []
     if len(grid) == 1:
         best = grid[0]

@@ -8,6 +8,7 @@ positive.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -21,6 +22,12 @@ from reviewrec.functions.ratings import positive_probability, sentiment_label
 from reviewrec.operators.features import NUM_FEATURES, feature_stages, with_cleaned_text
 
 
+# Rows per partition of the training set: each optimiser iteration is one
+# Spark job over every partition, so tiny partitions cost more in scheduling
+# than they save in parallel work.
+TRAIN_ROWS_PER_PARTITION = 100_000
+
+
 @dataclass(frozen=True)
 class SentimentFit:
     """A fitted sentiment pipeline and its held-out area under ROC."""
@@ -102,7 +109,14 @@ def fit_sentiment(
     sizes = train.agg(F.count("*").alias("n"), F.sum("sentiment_label").alias("pos")).first()
     if sizes["n"] == 0 or sizes["pos"] in (0, sizes["n"]):
         raise ValueError("sentiment training split is empty or holds a single class")
-    model = sentiment_pipeline(num_features, max_iter).fit(train)
+    stages = sentiment_pipeline(num_features, max_iter).getStages()
+    features = Pipeline(stages=stages[:-1]).fit(train)
+    # Features are computed once, in parallel, and kept; the optimiser's many
+    # passes then run over few, well-filled partitions of them.
+    feats = features.transform(train).select("features", "sentiment_label").persist()
+    classifier = stages[-1].fit(feats.coalesce(max(1, math.ceil(sizes["n"] / TRAIN_ROWS_PER_PARTITION))))
+    feats.unpersist()
+    model = PipelineModel(stages=[*features.stages, classifier])
     scored_test = score_sentiment(model, test)
     test_rows = test.count()
     auc = area_under_roc(scored_test) if test_rows else float("nan")
