@@ -92,25 +92,40 @@ def area_under_roc(scored: DataFrame, score_col: str = "sentiment_score",
     return float(evaluator.evaluate(scored))
 
 
+def sentiment_training_split(
+    staged: DataFrame, train_share: float = 0.8, seed: int = 42
+) -> tuple[DataFrame, DataFrame]:
+    """(train, test) parts of the polar rows, with cleaned_text and sentiment_label."""
+    rows = staged if {"cleaned_text", "sentiment_label"} <= set(staged.columns) else sentiment_inputs(staged)
+    split = train_test_split(polar_reviews(rows), train_share, seed)
+    return split.where(F.col("part") == "train"), split.where(F.col("part") == "test")
+
+
+def fit_text_features(staged: DataFrame, train_share: float = 0.8, seed: int = 42,
+                      num_features: int = NUM_FEATURES) -> PipelineModel:
+    """Tokenizer, stop words, hashing TF and IDF fitted on the training part only."""
+    train, _ = sentiment_training_split(staged, train_share, seed)
+    return Pipeline(stages=feature_stages(num_features)).fit(train)
+
+
 def fit_sentiment(
     staged: DataFrame, train_share: float = 0.8, seed: int = 42, num_features: int = NUM_FEATURES,
-    max_iter: int = 100,
+    max_iter: int = 100, features: PipelineModel | None = None,
 ) -> SentimentFit:
     """Fit on the training part of the polar reviews; evaluate on the rest.
 
     ``staged`` may already hold ``cleaned_text`` and ``sentiment_label``
     (``sentiment_inputs``), so a caller that persists the cleaned rows cleans
-    each text once for fitting, evaluation and scoring.
+    each text once for fitting, evaluation and scoring. ``features``, when
+    given, are feature stages already fitted on the same training part.
     """
-    rows = staged if {"cleaned_text", "sentiment_label"} <= set(staged.columns) else sentiment_inputs(staged)
-    split = train_test_split(polar_reviews(rows), train_share, seed)
-    train = split.where(F.col("part") == "train")
-    test = split.where(F.col("part") == "test")
+    train, test = sentiment_training_split(staged, train_share, seed)
     sizes = train.agg(F.count("*").alias("n"), F.sum("sentiment_label").alias("pos")).first()
     if sizes["n"] == 0 or sizes["pos"] in (0, sizes["n"]):
         raise ValueError("sentiment training split is empty or holds a single class")
     stages = sentiment_pipeline(num_features, max_iter).getStages()
-    features = Pipeline(stages=stages[:-1]).fit(train)
+    if features is None:
+        features = Pipeline(stages=stages[:-1]).fit(train)
     # Features are computed once, in parallel, and kept; the optimiser's many
     # passes then run over few, well-filled partitions of them.
     feats = features.transform(train).select("features", "sentiment_label").persist()

@@ -19,7 +19,7 @@ from reviewrec.operators import als as als_ops
 from reviewrec.operators.index import apply_index, build_id_index
 from reviewrec.operators.prepare import load_reviews
 from reviewrec.operators.recommend import product_display
-from reviewrec.operators.sentiment import fit_sentiment, score_sentiment, sentiment_inputs
+from reviewrec.operators.sentiment import fit_sentiment, fit_text_features, score_sentiment, sentiment_inputs
 from reviewrec.plans.workspace import shared_folder
 from reviewrec.sources.tables import read_products, read_requests, read_reviews, spread_to_parallelism
 
@@ -62,9 +62,14 @@ class Run:
         """Staged rows with cleaned_text and sentiment_label, cleaned once."""
         return sentiment_inputs(self.staged).persist(StorageLevel.MEMORY_AND_DISK)
 
+    @cached_property
+    def text_features(self):
+        """Text feature stages (with IDF) fitted on the sentiment training part."""
+        return fit_text_features(self.sentiment_rows)
+
     @cached_property
     def sentiment(self):
-        return fit_sentiment(self.sentiment_rows)
+        return fit_sentiment(self.sentiment_rows, features=self.text_features)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -104,6 +109,18 @@ class Run:
         return product_display(self.scored).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+    def release(self) -> None:
+        """Unpersist every table this run has cached and forget its fits."""
+        for name in ("staged", "sentiment_rows", "scored", "triples", "display"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()
+        if "index" in self.__dict__:
+            for df in self.__dict__.pop("index"):
+                df.unpersist()
+        for name in ("text_features", "sentiment", "learned_matrix", "factors", "tuned_factors"):
+            self.__dict__.pop(name, None)
+
+
 def run_for(spark: SparkSession, data_dir: str) -> Run:
     """The cached ``Run`` of ``data_dir`` in this session."""
     key = (id(spark), data_dir.rstrip("/"))

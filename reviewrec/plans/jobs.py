@@ -118,10 +118,9 @@ def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF entries of every staged row; IDF fitted on the training split."""
-    rows = run_for(spark, data_dir).sentiment_rows
-    train = sent.train_test_split(sent.polar_reviews(rows)).where(F.col("part") == "train")
-    features: PipelineModel = feat.fit_idf(train)
-    return feat.tf_idf_entries(rows, features, ["review_id"])
+    run = run_for(spark, data_dir)
+    features: PipelineModel = run.text_features
+    return feat.tf_idf_entries(run.sentiment_rows, features, ["review_id"])
 
 
 def sentiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

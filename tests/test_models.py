@@ -111,3 +111,20 @@ def test_block_scorer_equals_brute_force_and_mllib_top_k(spark, run):
     for u, lst in best.items():
         top = sorted(lst, key=lambda t: (-t[0], t[1]))[:7]
         assert [round(s, 4) for s, _ in top] == [round(s, 4) for _, s in sorted(got[u], key=lambda t: (-t[1], t[0]))[:7]]
+
+
+def test_tf_idf_weights_follow_the_formula(spark, sf001, run):
+    import math
+
+    from reviewrec.operators import features as feat
+    from reviewrec.operators.sentiment import sentiment_training_split
+
+    rows = jobs.tf_idf(spark, sf001)
+    train, _ = sentiment_training_split(run.sentiment_rows)
+    m = train.count()
+
+    tf = feat.bucket_counts(feat.term_frequencies(feat.remove_stop_words(feat.tokenize(train))), ["review_id"])
+    doc_freq = {r.bucket: r.d for r in tf.groupBy("bucket").agg(F.count("*").alias("d")).collect()}
+    for r in rows.select("bucket", "idf").distinct().collect():
+        assert abs(r.idf - math.log((m + 1) / (doc_freq.get(r.bucket, 0) + 1))) < 1e-9
+    assert rows.where(F.abs(F.col("weight") - F.col("count") * F.col("idf")) > 1e-12).count() == 0
