@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from reviewrec.operators import prepare as prep
 from reviewrec.sources.schemas import PRODUCT_SCHEMA, REVIEW_SCHEMA
