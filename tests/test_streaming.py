@@ -4,6 +4,7 @@ repeat nothing, and agree with the batch results."""
 import os
 import tempfile
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reviewrec.operators.prepare import is_valid_review
@@ -15,7 +16,7 @@ from reviewrec.streaming.sources import review_stream
 def _arrivals(spark, odd, parts=4):
     """The odd table split into ``parts`` files by arrival order."""
     raw = spark.read.schema(REVIEW_SCHEMA).parquet(f"{odd}/user_reviews.parquet")
-    tagged = raw.withColumn("_p", F.ntile(parts).over(__import__("pyspark.sql").sql.Window.orderBy("ingested_at", "review_id")))
+    tagged = raw.withColumn("_p", F.ntile(parts).over(Window.orderBy("ingested_at", "review_id")))
     root = tempfile.mkdtemp(prefix="arrivals-")
     for i in range(1, parts + 1):
         tagged.where(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(f"{root}/part{i}")
@@ -79,3 +80,38 @@ def test_streamed_scores_equal_batch_scores(spark, odd):
     joined = streamed.join(batch, "cleaned_text")
     assert joined.where(F.abs(F.col("sentiment_score") - F.col("batch_score")) > 1e-12).count() == 0
     assert joined.select("review_id", "ingested_at").distinct().count() == streamed.select("review_id", "ingested_at").distinct().count()
+
+
+def _stop_after_first_batch(query):
+    import time
+
+    while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < 0):
+        time.sleep(0.05)
+    query.stop()
+
+
+def test_stopping_mid_backlog_and_resuming_counts_each_record_once(spark, odd):
+    raw, root = _arrivals(spark, odd, parts=5)
+    inbox = tempfile.mkdtemp(prefix="inbox-")
+    out = tempfile.mkdtemp(prefix="resume-")
+    for i in range(1, 6):
+        _land(root, inbox, i)
+    first = review_stream(spark, inbox, max_files_per_trigger=1)
+    queries = sq.start_ingest(first, f"{out}/staged", f"{out}/quarantine", f"{out}/ck") + [
+        sq.start_daily_product_counts(first, f"{out}/daily", f"{out}/ck-daily")
+    ]
+    for q in queries:
+        _stop_after_first_batch(q)
+    again = review_stream(spark, inbox, max_files_per_trigger=1)
+    sq.await_all(sq.start_ingest(again, f"{out}/staged", f"{out}/quarantine", f"{out}/ck") + [
+        sq.start_daily_product_counts(again, f"{out}/daily", f"{out}/ck-daily")
+    ])
+    valid = raw.where(is_valid_review())
+    staged = spark.read.parquet(f"{out}/staged")
+    want = valid.select(*sq.STAGED_STREAM_COLUMNS)
+    assert staged.exceptAll(want).count() == 0 and want.exceptAll(staged).count() == 0
+    day = F.date_from_unix_date((F.unix_seconds("reviewed_at") / 86400).cast("int"))
+    want_daily = valid.groupBy("parent_asin", day.alias("day")).agg(
+        F.count("*").alias("records"), F.countDistinct("review_id").alias("reviews")
+    )
+    assert sorted(sq.daily_product_counts(spark, f"{out}/daily").collect()) == sorted(want_daily.collect())
