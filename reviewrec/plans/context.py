@@ -23,7 +23,7 @@ from reviewrec.operators.sentiment import fit_sentiment, fit_text_features, scor
 from reviewrec.plans.workspace import shared_folder
 from reviewrec.sources.tables import read_products, read_requests, read_reviews, spread_to_parallelism
 
-_RUNS: dict[tuple[int, str], "Run"] = {}
+_RUNS: dict[tuple[str, int, str], "Run"] = {}
 
 
 class Run:
@@ -122,8 +122,13 @@ class Run:
 
 
 def run_for(spark: SparkSession, data_dir: str) -> Run:
-    """The cached ``Run`` of ``data_dir`` in this session."""
-    key = (id(spark), data_dir.rstrip("/"))
-    if key not in _RUNS:
-        _RUNS[key] = Run(spark, data_dir)
-    return _RUNS[key]
+    """The cached ``Run`` of ``data_dir`` in this session.
+
+    Keyed by the Spark application as well as the session, so a session
+    created after another was stopped never sees the old one's tables.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), data_dir.rstrip("/"))
+    run = _RUNS.get(key)
+    if run is None or run.spark is not spark:
+        run = _RUNS[key] = Run(spark, data_dir)
+    return run
