@@ -13,12 +13,19 @@ order, so the result is the exact order (score descending, key ascending).
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The block function runs in Python workers, which may not have this package
+# on their path (an application can import it from any folder). Shipping the
+# module's functions by value leaves workers needing only numpy and pandas.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _OUT = "user_idx int, item_idx int, raw_prediction double"
 
 
