@@ -1,9 +1,10 @@
-"""Exact top-n unseen items per user from factor vectors, block by block.
+"""Exact top-n unseen items per user, scored block by block.
 
-Users and items are cut into blocks of at most ``block_size`` vectors. Each
+Users and items are cut into blocks of at most ``block_size`` rows. Each
 (user block, item block) pair meets in one task, together with the seen
-(user, item) pairs that fall in it: the task multiplies the two factor
-blocks, masks the seen pairs and keeps each user's best ``n`` items. A user
+(user, item) pairs that fall in it: the task scores the block (for factor
+models, one matrix product), masks the seen pairs and keeps each user's
+best ``n`` items. A user
 therefore sends at most ``n`` rows per item block to the final ranking,
 however many items they have already seen, and no task holds more than one
 block pair's scores. Ties are broken by item id, which follows product key
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import math
 import sys
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -29,16 +31,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _OUT = "user_idx int, item_idx int, raw_prediction double"
 
 
-def _best_unseen(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+def dot_scores(users: pd.DataFrame, items: pd.DataFrame) -> np.ndarray:
+    """Factor dot products (float32, as MLlib computes them) of a user block and an item block."""
+    u = np.stack(users["features"].to_numpy()).astype(np.float32)
+    i = np.stack(items["features"].to_numpy()).astype(np.float32)
+    return u @ i.T
+
+
+def _best_unseen(left: pd.DataFrame, right: pd.DataFrame, score_block) -> pd.DataFrame:
     users = left[left["kind"] == "u"]
     if users.empty or right.empty:
         return pd.DataFrame({"user_idx": [], "item_idx": [], "raw_prediction": []})
     right = right.sort_values("item_idx", kind="stable")
     uid = users["user_idx"].to_numpy()
     iid = right["item_idx"].to_numpy()
-    scores = np.stack(users["features"].to_numpy()).astype(np.float32) @ np.stack(
-        right["features"].to_numpy()
-    ).astype(np.float32).T
+    scores = np.asarray(score_block(users, right), dtype=np.float64)
     seen = left[left["kind"] == "s"]
     if not seen.empty:
         rows = pd.Index(uid).get_indexer(seen["user_idx"].to_numpy())
@@ -53,7 +60,7 @@ def _best_unseen(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         top = top[np.isfinite(scores[r, top])]
         out_u.append(np.full(len(top), uid[r]))
         out_i.append(iid[top])
-        out_s.append(scores[r, top].astype(np.float64))
+        out_s.append(scores[r, top])
     return pd.DataFrame({
         "user_idx": np.concatenate(out_u).astype(np.int32),
         "item_idx": np.concatenate(out_i).astype(np.int32),
@@ -61,17 +68,19 @@ def _best_unseen(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def top_unseen(
-    user_factors: DataFrame, item_factors: DataFrame, wants: DataFrame, seen: DataFrame, block_size: int = 1024
+def top_unseen_by(
+    users: DataFrame, items: DataFrame, wants: DataFrame, seen: DataFrame, score_block=dot_scores,
+    block_size: int = 1024,
 ) -> DataFrame:
     """(user_idx, item_idx, raw_prediction): each wanted user's best ``n`` unseen items.
 
-    ``user_factors``/``item_factors``: (id, features) as fitted by ALS;
-    ``wants``: (user_idx, n); ``seen``: (user_idx, item_idx). Users without
-    factors get nothing; items without factors are never served.
+    ``users``: user_idx plus whatever ``score_block`` reads for a user;
+    ``items``: item_idx plus whatever it reads for an item; ``wants``:
+    (user_idx, n); ``seen``: (user_idx, item_idx). ``score_block(users,
+    items)`` gets one block of each as pandas frames (items in id order) and
+    returns the users x items score matrix.
     """
-    users = user_factors.select(F.col("id").alias("user_idx"), "features").join(wants, "user_idx")
-    items = item_factors.select(F.col("id").alias("item_idx"), "features")
+    users = users.join(wants, "user_idx")
     n_users, n_items = users.count(), items.count()
     if n_users == 0 or n_items == 0:
         return wants.sparkSession.createDataFrame([], _OUT)
@@ -83,19 +92,32 @@ def top_unseen(
     def iblock(c):
         return F.pmod(F.col(c), F.lit(ib)).cast("int")
 
+    payload = [f for f in users.schema.fields if f.name not in ("user_idx", "n")]
     user_rows = users.select(
         ublock("user_idx").alias("ublock"), F.explode(F.sequence(F.lit(0), F.lit(ib - 1))).alias("iblock"),
         F.lit("u").alias("kind"), "user_idx", F.lit(None).cast("int").alias("item_idx"),
-        F.col("n").cast("int").alias("n"), "features",
+        F.col("n").cast("int").alias("n"), *[f.name for f in payload],
     )
     seen_rows = seen.join(wants.select("user_idx"), "user_idx", "left_semi").select(
         ublock("user_idx").alias("ublock"), iblock("item_idx").alias("iblock"), F.lit("s").alias("kind"),
-        "user_idx", "item_idx", F.lit(None).cast("int").alias("n"), F.lit(None).cast("array<float>").alias("features"),
+        "user_idx", "item_idx", F.lit(None).cast("int").alias("n"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in payload],
     )
     item_rows = items.select(
-        F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ublock"), iblock("item_idx").alias("iblock"),
-        "item_idx", "features",
+        F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ublock"), iblock("item_idx").alias("iblock"), "*"
     )
     left = user_rows.unionByName(seen_rows).groupBy("ublock", "iblock")
     right = item_rows.groupBy("ublock", "iblock")
-    return left.cogroup(right).applyInPandas(_best_unseen, _OUT)
+    return left.cogroup(right).applyInPandas(partial(_best_unseen, score_block=score_block), _OUT)
+
+
+def top_unseen(
+    user_factors: DataFrame, item_factors: DataFrame, wants: DataFrame, seen: DataFrame, block_size: int = 1024
+) -> DataFrame:
+    """Best ``n`` unseen items per wanted user from ALS factors ((id, features) frames).
+
+    Users without factors get nothing; items without factors are never served.
+    """
+    users = user_factors.select(F.col("id").alias("user_idx"), "features")
+    items = item_factors.select(F.col("id").alias("item_idx"), "features")
+    return top_unseen_by(users, items, wants, seen, dot_scores, block_size)
