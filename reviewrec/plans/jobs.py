@@ -249,9 +249,23 @@ def show_recommendations(spark: SparkSession, data_dir: str, num_users: int = 3,
     return served.select("user_id", "rank", "product_id", "product_title", "predicted_rating", "sentiment_score")
 
 
+AUC_FLOOR = 0.85
+
+
 def recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole batch run; writes the CSV export and the summary table."""
+    """The whole batch run; writes the CSV export and the summary table.
+
+    The run's quality gates are logged: held-out sentiment AUC above
+    AUC_FLOOR, and held-out factor RMSE below that of predicting the training
+    mean; a failed gate is logged as a warning.
+    """
     run = run_for(spark, data_dir)
+    auc, fit = run.sentiment.auc, run.factors
+    log.info("sentiment AUC %.4f; ALS RMSE %s against %s for the training mean", auc, fit.rmse, fit.mean_rmse)
+    if not auc > AUC_FLOOR:
+        log.warning("sentiment AUC %.4f is not above %.2f", auc, AUC_FLOOR)
+    if fit.rmse is None or fit.mean_rmse is None or not fit.rmse < fit.mean_rmse:
+        log.warning("ALS RMSE %s does not beat the training mean (%s)", fit.rmse, fit.mean_rmse)
     recs = recommendations(spark, data_dir).persist()
     export_recommendations_csv(recs, new_run_folder(spark, "recommendations_csv"))
     users, items = run.index
