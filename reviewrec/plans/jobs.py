@@ -78,11 +78,13 @@ def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star label of every staged row (1.0 at four stars or more), the sentiment model's target."""
     staged = run_for(spark, data_dir).staged
     return sent.label_sentiment(staged).select("review_id", "rating", "sentiment_label")
 
 
 def polar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows clear enough to train on: at most two or at least four stars."""
     staged = run_for(spark, data_dir).staged
     return sent.polar_reviews(staged).select(
         "review_id", "user_id", "parent_asin", "rating", "text", "sentiment_label"
@@ -90,6 +92,7 @@ def polar_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded 80/20 split of the polar rows by review id, stable under repartitioning."""
     staged = run_for(spark, data_dir).staged
     return sent.train_test_split(sent.polar_reviews(staged)).select("review_id", "sentiment_label", "part")
 
@@ -99,19 +102,23 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review bodies reduced to lower-case ASCII letters and white space, ends trimmed."""
     return _cleaned(spark, data_dir).select("review_id", "text", "cleaned_text")
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned bodies split at every single white-space separator."""
     return feat.tokenize(_cleaned(spark, data_dir)).select("review_id", "tokens")
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens without English stop words, in order, repeats kept."""
     rows = feat.remove_stop_words(feat.tokenize(_cleaned(spark, data_dir)))
     return rows.select("review_id", "filtered_tokens")
 
 
 def hashing_tf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review and non-empty hash bucket (1,000 buckets): the token count."""
     rows = feat.term_frequencies(feat.remove_stop_words(feat.tokenize(_cleaned(spark, data_dir))))
     return feat.bucket_counts(rows, ["review_id"])
 
@@ -144,21 +151,25 @@ def sentiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_id_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense 32-bit ids of users and products in binary key order, one long table."""
     users, items = run_for(spark, data_dir).index
     return id_index_table(users, items)
 
 
 def filter_sparse(spark: SparkSession, data_dir: str, min_user: int = 3, min_item: int = 3) -> DataFrame:
+    """One-pass sparse filter: rows of users with enough rows, then of products with enough of those."""
     staged = run_for(spark, data_dir).staged
     return sparse_filter(staged, min_user, min_item).select("review_id", "user_id", "parent_asin")
 
 
 def rated_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct products each requested user has reviewed, never to be recommended to them."""
     run = run_for(spark, data_dir)
     return seen_pairs(run.staged, requested_users(run.requests))
 
 
 def candidate_items(spark: SparkSession, data_dir: str, max_candidates: int = 100) -> DataFrame:
+    """For each requested, indexed user: the first unseen products by id (a bounded candidate set)."""
     run = run_for(spark, data_dir)
     users, items = run.index
     asked = requested_users(run.requests).join(users.select("user_id"), "user_id", "left_semi")
@@ -166,6 +177,7 @@ def candidate_items(spark: SparkSession, data_dir: str, max_candidates: int = 10
 
 
 def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users, products, cells, filled pairs, density and sparsity of the rating matrix."""
     return matrix_size(run_for(spark, data_dir).staged)
 
 
@@ -215,6 +227,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted factor model: type, index sizes, trained flag, chosen parameters, test RMSE."""
     run = run_for(spark, data_dir)
     fit = run.factors
     users, items = run.index
@@ -278,50 +291,62 @@ def recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows, exact distinct users and products, mean rating."""
     return stats.dataset_stats(run_for(spark, data_dir).staged)
 
 
 def approx_dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows and mean rating with HyperLogLog distinct counts."""
     return stats.approx_dataset_stats(run_for(spark, data_dir).staged)
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows per rating value, ascending."""
     return stats.rating_distribution(run_for(spark, data_dir).staged)
 
 
 def sentiment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positive and negative label counts and the positive ratio."""
     return stats.sentiment_stats(sent.label_sentiment(run_for(spark, data_dir).staged))
 
 
 def sentiment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and percentage of staged rows per label, Positive and Negative."""
     return stats.sentiment_distribution(sent.label_sentiment(run_for(spark, data_dir).staged))
 
 
 def text_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body length in code points, 30 equal-width bins over the observed range."""
     return stats.text_length_histogram(run_for(spark, data_dir).staged)
 
 
 def approx_text_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of body length."""
     return stats.approx_text_length_quantiles(run_for(spark, data_dir).staged)
 
 
 def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten users with the most staged rows."""
     return stats.top_users(run_for(spark, data_dir).staged)
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products with the most staged rows."""
     return stats.top_products(run_for(spark, data_dir).staged)
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy products found by a frequent-items sketch, with their counts."""
     return stats.approx_top_products(run_for(spark, data_dir).staged)
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users with at least three staged rows, the pool for sampling."""
     return stats.active_users(run_for(spark, data_dir).staged)
 
 
 def sample_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three smallest active user ids, ranked."""
     return stats.sample_users(stats.active_users(run_for(spark, data_dir).staged))
 
 
