@@ -18,6 +18,7 @@ import json
 import re
 import struct
 import unicodedata
+from collections.abc import Iterable
 from functools import cached_property
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from reviewrec.llm.common import BoundedCache, per_process, with_columns_from_arrow
+from reviewrec.llm.common import per_process, with_columns_from_arrow
 
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -45,50 +46,65 @@ def byte_characters() -> list[str]:
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 
 
-class BytePairCodec:
-    """Encoder and decoder for a byte-level BPE vocabulary in ``tokenizers`` JSON format."""
+class BytePairEncoder:
+    """Encoder for a byte-level BPE vocabulary in ``tokenizers`` JSON format.
+
+    Many pre-tokens are encoded together: each step reads one more byte of all of them.
+    """
+
+    REMEMBERED_WORDS = 500_000
+    PAIR_BITS = 20
 
     def __init__(self, path: str):
         self.path = path
-        with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in merges]
-        letters = byte_characters()
-        self.as_letters = {b: c for b, c in enumerate(letters)}
-        as_byte = {c: b for b, c in enumerate(letters)}
-        self.ids = vocab
-        self.rank = {pair: r for r, pair in reversed(list(enumerate(merges)))}
-        self.halves = {a + b: (a, b, r) for r, (a, b) in reversed(list(enumerate(merges)))}
-        self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        size = max([*vocab.values(), *self.special.values()]) + 1
-        self.pieces = [b""] * size
-        for token, i in vocab.items():
-            self.pieces[i] = bytes(as_byte[c] for c in token) if token not in self.special else token.encode()
-        for token, i in self.special.items():
-            self.pieces[i] = token.encode()
-        self.tokens = {t for t in vocab if t not in self.special and (len(t) == 1 or t in self.halves)}
-        self.beginnings = {t[:n] for t in self.tokens for n in range(1, len(t) + 1)}
-        self.states = BoundedCache(self._state, 40_000_000)
+        vocab, merges, self.special = read_vocabulary(path)
+        as_byte = {c: b for b, c in enumerate(byte_characters())}
+        spelled = {t: bytes(as_byte[c] for c in t) for t in vocab if t not in self.special}
+        self.rank = {(vocab[a], vocab[b]): r for r, (a, b) in reversed(list(enumerate(merges)))}
+        self.halves = {vocab[a + b]: (vocab[a], vocab[b], r) for r, (a, b) in reversed(list(enumerate(merges)))}
+        self.tokens = {b: vocab[t] for t, b in spelled.items() if len(b) == 1 or vocab[t] in self.halves}
+        self.beginnings = {t[:n] for t in self.tokens for n in range(len(t) + 1)}
+        self.size = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
+        self.size[list(self.tokens.values())] = [len(t) for t in self.tokens]
+        # The suffix automaton, filled as states are met: the next state for each byte, and the
+        # tokens that end in each state, longest first.
+        self.states, self.texts = {b"": 0}, [b""]
+        self.next = np.full((1024, 256), -1, dtype=np.int32)
+        self.ends = np.zeros((1024, 1 + max(map(len, self.tokens))), dtype=np.int32)
+        # The latest answers on token pairs, one for each slot of a fixed table.
+        self.pairs = np.full(1 << self.PAIR_BITS, -1, dtype=np.int64)
+        self.apart = np.zeros(1 << self.PAIR_BITS, dtype=bool)
+        self.words: dict[str, bytes | None] = {}
         self.pre_tokens = regex.compile(PRE_TOKEN)
         self.special_cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") \
             if self.special else None
-        self.compatible = BoundedCache(self._compatible, 16_000_000)
-        self.encoded = BoundedCache(self._encode_pre_token)
-        self.words = BoundedCache(self._encode_spaced_word)
 
     @cached_property
     def library(self) -> Tokenizer:
         return Tokenizer.from_file(self.path)
 
-    def _compatible(self, pair: tuple[str, str]) -> bool:
+    def _discover(self, state: int, byte: int) -> None:
+        """Add the state after reading ``byte``: the longest suffix read with which some token begins."""
+        read = self.texts[state] + bytes([byte])
+        while read not in self.beginnings:
+            read = read[1:]
+        if read not in self.states:
+            new = self.states[read] = len(self.texts)
+            self.texts.append(read)
+            if new == len(self.next):
+                self.next = np.concatenate([self.next, np.full_like(self.next, -1)])
+                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+            ends = [self.tokens[read[i:]] for i in range(len(read)) if read[i:] in self.tokens]
+            self.ends[new, :len(ends)] = ends
+        self.next[state, byte] = self.states[read]
+
+    def compatible(self, left: int, right: int) -> bool:
         """Whether BPE on the joined bytes of two tokens gives back the two tokens.
 
         The pieces that touch at the border are followed back through the merges that made
         them. Each piece lives until its own next merge; if the two touching pieces can merge
         with each other before either of them is used up, BPE would have joined them.
         """
-        left, right = pair
         left_ends = right_ends = len(self.rank)
         while True:
             joined = self.rank.get((left, right))
@@ -104,70 +120,129 @@ class BytePairCodec:
             else:
                 right, right_ends = b[0], b[2]
 
-    def _state(self, read: str) -> tuple[str, list[tuple[str, int]]]:
-        """The suffix automaton after reading ``read``: its state and the tokens that end here.
-
-        The state is the longest suffix with which some token begins. Tokens come longest first.
-        """
-        while read not in self.beginnings:
-            read = read[1:]
-        ends = (read[i:] for i in range(len(read)))
-        return read, [(t, len(t)) for t in ends if t in self.tokens]
-
-    def _encode_pre_token(self, text: str) -> bytes:
-        letters = text.encode().decode("latin-1").translate(self.as_letters)
-        if letters in self.tokens:
-            return struct.pack("<I", self.ids[letters])
-        states, compatible = self.states, self.compatible
-        last, state = [""], ""
-        for end, letter in enumerate(letters, 1):
-            state, tokens = states[state + letter]
-            for token, size in tokens:
-                if size == end or compatible[last[end - size], token]:
-                    last.append(token)
-                    break
-        ids, at = [], len(letters)
-        while at:
-            ids.append(self.ids[last[at]])
-            at -= len(last[at])
-        return struct.pack(f"<{len(ids)}I", *reversed(ids))
+    def _compatible(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``compatible`` for many pairs, most of them remembered."""
+        pair = left.astype(np.int64) << 32 | right
+        slot = (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.PAIR_BITS)).astype(np.int64)
+        answer = self.apart[slot]
+        unknown = np.flatnonzero(self.pairs[slot] != pair)
+        if len(unknown):
+            new, where = np.unique(pair[unknown], return_inverse=True)
+            found = np.array([self.compatible(p >> 32, p & 0xFFFFFFFF) for p in new.tolist()])
+            answer[unknown] = found[where]
+            first = np.unique(slot[unknown], return_index=True)[1]
+            self.pairs[slot[unknown[first]]] = pair[unknown[first]]
+            self.apart[slot[unknown[first]]] = answer[unknown[first]]
+        return answer
+
+    def encode_pre_tokens(self, tokens: list[bytes]) -> list[bytes]:
+        """Ids of pre-tokens, none of them empty, as little-endian unsigned 32-bit integers."""
+        if not tokens:
+            return []
+        sizes = np.array(list(map(len, tokens)))
+        order = np.argsort(-sizes, kind="stable")
+        start = (np.cumsum(sizes) - sizes)[order]
+        sizes = sizes[order]
+        letters = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        last = np.zeros(len(letters), dtype=np.int32)
+        state = np.zeros(len(tokens), dtype=np.int32)
+        longer = len(tokens) - np.cumsum(np.bincount(sizes))
+        for at in range(sizes[0]):
+            state, here = state[:longer[at]], start[:longer[at]] + at
+            byte = letters[here]
+            after = self.next[state, byte]
+            for pair in np.unique(state[after < 0].astype(np.int64) << 8 | byte[after < 0]).tolist():
+                self._discover(pair >> 8, pair & 255)
+            state = self.next[state, byte] if (after < 0).any() else after
+            open_, choice = np.arange(len(state)), 0
+            while len(open_):
+                token = self.ends[state[open_], choice]
+                size = self.size[token]
+                fits = size == at + 1
+                rest = np.flatnonzero(~fits)
+                fits[rest] = self._compatible(last[here[open_[rest]] - size[rest]], token[rest])
+                last[here[open_[fits]]] = token[fits]
+                open_, choice = open_[~fits], choice + 1
+        return self._follow_back(last, start, sizes, order)
+
+    def _follow_back(self, last: np.ndarray, start: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> list[bytes]:
+        """Ids of every pre-token, from the last token of its whole text back to its start."""
+        left, of = sizes.copy(), np.arange(len(sizes))
+        counts, steps = np.zeros(len(sizes), dtype=np.int64), []
+        while len(of):
+            token = last[start[of] + left[of] - 1]
+            steps.append((of, token))
+            counts[of] += 1
+            left[of] -= self.size[token]
+            of = of[left[of] > 0]
+        ends = np.cumsum(counts)
+        ids = np.empty(ends[-1], dtype="<u4")
+        for step, (of, token) in enumerate(steps, 1):
+            ids[ends[of] - step] = token
+        packed, out = ids.tobytes(), [b""] * len(sizes)
+        for i, end, count in zip(order.tolist(), (4 * ends).tolist(), (4 * counts).tolist()):
+            out[i] = packed[end - count:end]
+        return out
 
     def _pre_tokens_of(self, text: str) -> list[str]:
+        if text[1:].isalpha() and text[0] == " ":
+            return [text]
         if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in text):
             # Character classes of code points this Python does not know follow the tokenizer library's Unicode version.
             return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
         return self.pre_tokens.findall(text)
 
-    def _encode_word(self, word: str) -> bytes:
-        if self.special_cut is None or not self.special_cut.search(word):
-            return b"".join(map(self.encoded.__getitem__, self._pre_tokens_of(word)))
-        ids = []
-        for part in self.special_cut.split(word):
-            if part in self.special:
-                ids.append(struct.pack("<I", self.special[part]))
-            else:
-                ids += map(self.encoded.__getitem__, self._pre_tokens_of(part))
-        return b"".join(ids)
-
-    def _encode_spaced_word(self, word: str) -> bytes | None:
-        """Ids of a space and ``word``; None when white space touches the space, where tokens could cross."""
-        if not word or word[0].isspace() or word[-1].isspace():
-            return None
-        return self._encode_word(" " + word)
+    def _encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Ids of pieces of text between which no token can cross."""
+        cut = {}
+        for piece in pieces:
+            parts = self.special_cut.split(piece) if self.special_cut and self.special_cut.search(piece) else [piece]
+            cut[piece] = [t for p in parts if p for t in ([p] if p in self.special else self._pre_tokens_of(p))]
+        distinct = list({t for tokens in cut.values() for t in tokens if t not in self.special})
+        ids = dict(zip(distinct, self.encode_pre_tokens([t.encode() for t in distinct])))
+        ids |= {t: struct.pack("<I", i) for t, i in self.special.items()}
+        return {piece: b"".join([ids[t] for t in tokens]) for piece, tokens in cut.items()}
+
+    def encode_batch(self, texts: list[str]) -> list[bytes]:
+        """Token ids of whole texts as little-endian unsigned 32-bit integers.
+
+        Texts are cut at spaces. Words met before are looked up, new ones are encoded together.
+        A text in which white space touches a space, where tokens can cross, is cut elsewhere.
+        """
+        cut = [text.split(" ") for text in texts]
+        firsts = [words.pop(0) for words in cut]
+        new = set().union(*cut)
+        if len(self.words) > self.REMEMBERED_WORDS:
+            self.words.clear()
+        new.difference_update(self.words)
+        touching = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        ids = self._encode_pieces({" " + w for w in new - touching} | set(firsts))
+        self.words.update({w: None if w in touching else ids[" " + w] for w in new})
+        out = []
+        for text, first, words in zip(texts, firsts, cut):
+            found = [ids[first], *map(self.words.__getitem__, words)]
+            if None in found or words and (not first or first[-1].isspace()):
+                pieces = _CUT.split(text)
+                found = map(self._encode_pieces(set(pieces)).__getitem__, pieces)
+            out.append(b"".join(found))
+        return out
 
     def encode(self, text: str) -> bytes:
-        """Token ids of a whole text as little-endian unsigned 32-bit integers."""
-        first, *rest = text.split(" ")
-        if rest and first and not first[-1].isspace():
-            ids = list(map(self.words.__getitem__, rest))
-            if None not in ids:
-                return self._encode_word(first) + b"".join(ids)
-        return b"".join(map(self._encode_loose, _CUT.split(text)))
-
-    def _encode_loose(self, piece: str) -> bytes:
-        if piece[:1] == " " and (ids := self.words[piece[1:]]) is not None:
-            return ids
-        return self._encode_word(piece)
+        return self.encode_batch([text])[0]
+
+
+class BytePairDecoder:
+    """Decoder for the same vocabulary files."""
+
+    def __init__(self, path: str):
+        vocab, _, special = read_vocabulary(path)
+        as_byte = {c: b for b, c in enumerate(byte_characters())}
+        self.pieces = [b""] * (max([*vocab.values(), *special.values()]) + 1)
+        for token, i in vocab.items():
+            if token not in special:
+                self.pieces[i] = bytes(as_byte[c] for c in token)
+        for token, i in special.items():
+            self.pieces[i] = token.encode()
 
     def decode(self, ids: bytes) -> str:
         """The text of the given ids; bytes that are not UTF-8 become U+FFFD."""
@@ -175,30 +250,43 @@ class BytePairCodec:
         return b"".join([pieces[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]).decode("utf-8", "replace")
 
 
-def codec(path: str) -> BytePairCodec:
-    """The codec of a vocabulary file, loaded once per process."""
-    return per_process(f"bpe:{path}", lambda: BytePairCodec(path))
+def read_vocabulary(path: str) -> tuple[dict[str, int], list[tuple[str, str]], dict[str, int]]:
+    """Token ids, merge rules in order and ids of special tokens."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
+    return spec["model"]["vocab"], merges, {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+
+
+def encoder(path: str) -> BytePairEncoder:
+    """The encoder of a vocabulary file, loaded once per process."""
+    return per_process(f"bpe-encoder:{path}", lambda: BytePairEncoder(path))
+
+
+def decoder(path: str) -> BytePairDecoder:
+    """The decoder of a vocabulary file, loaded once per process."""
+    return per_process(f"bpe-decoder:{path}", lambda: BytePairDecoder(path))
 
 
-def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", decoded: bool = False) -> DataFrame:
     """``docs`` with ``ids`` (binary, little-endian unsigned 32-bit) and ``n_tokens``.
 
-    A null text counts as empty and has no ids. Strings of special tokens inside a text
-    become those tokens. The vocabulary file must be readable on the workers.
+    With ``decoded``, the ids are decoded again in the same pass into a column of that name,
+    to prove the round trip. A null text counts as empty and has no ids. Strings of special
+    tokens inside a text become those tokens. The vocabulary file must be readable on the workers.
     """
     def run(columns: dict[str, pa.Array]) -> dict:
-        encoder = codec(tokenizer_path)
-        ids = [encoder.encode(t.as_py() or "") for t in columns["text"]]
-        return {"ids": ids, "n_tokens": [len(i) // 4 for i in ids]}
+        ids = encoder(tokenizer_path).encode_batch([t or "" for t in columns["text"].to_pylist()])
+        out = {"ids": ids, "n_tokens": [len(i) // 4 for i in ids]}
+        return out | ({"decoded": list(map(decoder(tokenizer_path).decode, ids))} if decoded else {})
 
     new = T.StructType().add("ids", T.BinaryType()).add("n_tokens", T.LongType())
-    return with_columns_from_arrow(docs, {"text": text}, run, new)
+    return with_columns_from_arrow(docs, {"text": text}, run, new.add("decoded", T.StringType()) if decoded else new)
 
 
 def decode(rows: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFrame:
     """``rows`` with ``decoded``, the text of their ``ids``; null ids decode to the empty text."""
     def run(columns: dict[str, pa.Array]) -> dict:
-        decoder = codec(tokenizer_path)
-        return {"decoded": [decoder.decode(i.as_py() or b"") for i in columns["ids"]]}
+        return {"decoded": [decoder(tokenizer_path).decode(i or b"") for i in columns["ids"].to_pylist()]}
 
     return with_columns_from_arrow(rows, {"ids": ids}, run, T.StructType().add("decoded", T.StringType()))

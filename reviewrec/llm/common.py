@@ -60,7 +60,7 @@ def with_columns_from_arrow(
     arrow_types = {f.name: _arrow_type(f.dataType) for f in new}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             out = fn({k: batch.column(f"in_{k}") for k in inputs})
             columns = [pa.array(out[name], type=kind) for name, kind in arrow_types.items()]
             yield pa.RecordBatch.from_arrays([batch.column("kept"), *columns], ["kept", *arrow_types])
@@ -70,6 +70,14 @@ def with_columns_from_arrow(
     return result.select(*[F.col("kept").getField(f.name).alias(f.name) for f in kept], *[f.name for f in new])
 
 
+def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs of about ``max_bytes``, so that results of long texts don't pile up."""
+    for batch in batches:
+        rows = max(1, int(batch.num_rows * max_bytes / max(max_bytes, batch.nbytes)))
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _arrow_type(kind: T.DataType) -> pa.DataType:
     simple = {T.StringType: pa.string(), T.BinaryType: pa.binary(), T.LongType: pa.int64(), T.IntegerType: pa.int32(),
               T.DoubleType: pa.float64(), T.BooleanType: pa.bool_(), T.FloatType: pa.float32()}

@@ -32,7 +32,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = bpe.encode(docs, byte_vocabulary()).select("doc_id", "n_tokens", "ids")
-    return bpe.decode(encoded, byte_vocabulary()).select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    return bpe.encode(docs, byte_vocabulary(), decoded=True).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )
