@@ -7,7 +7,7 @@ import types
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,12 +86,17 @@ def _arrow_type(kind: T.DataType) -> pa.DataType:
     return simple[type(kind)]
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by spark.checkpoint.dir, which all executors share."""
+    folder = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder all executors share")
+    return folder
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """``rows`` written to the cluster's shared checkpoint folder, with their lineage cut."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        folder = context.getConf().get("spark.checkpoint.dir", None) or rows.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("spark.checkpoint.dir is not set: point it at a folder all executors share")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
