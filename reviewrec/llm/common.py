@@ -100,3 +100,11 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` dealt to as many tasks as the session shuffles to.
+
+    For narrow rows that each make much work: by their size alone they would be merged into a few tasks.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

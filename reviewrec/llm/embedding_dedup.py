@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrec.llm.common import checkpointed, per_process
+from reviewrec.llm.common import checkpointed, per_process, spread
 from reviewrec.llm.components import connected_components
 from reviewrec.llm.topk import usable
 
@@ -147,7 +147,7 @@ def near_duplicate_vectors(
     rows = rows.withColumn("usable", F.coalesce(usable_row, F.lit(False)))
     classes = checkpointed(rows.where("usable").groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                            .select("id", "copies", F.xxhash64("label").alias("label_key"), "label", "vector"))
-    plain = classes.select("id", "copies", F.col("label_key").alias("label"), "vector")
+    plain = spread(classes.select("id", "copies", F.col("label_key").alias("label"), "vector"), "id")
     schema = "id long, copies long, label long, vector array<" + dict(classes.dtypes)["vector"][6:-1] + ">, filters array<int>"
     members = checkpointed(plain.mapInArrow(_assign, schema))
     in_filters = members.select("*", F.explode("filters").alias("filter"))

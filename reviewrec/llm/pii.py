@@ -167,6 +167,6 @@ def replace_personal_data(docs: DataFrame, key: str, text: str = "text") -> Data
         between = F.split(text, pattern, -1)
         found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
         joined = F.array_join(F.zip_with(
-            between, found, lambda gap, match: F.concat(gap, F.coalesce(pseudonym(match, key), F.lit("")))), "")
+            between, found, lambda gap, match: F.when(match.isNull(), gap).otherwise(F.concat(gap, pseudonym(match, key)))), "")
         docs = docs.withColumn(text, F.when(test(F.col(text)), joined).otherwise(F.col(text)))
     return docs

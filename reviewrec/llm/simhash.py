@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewrec.llm.common import checkpointed, with_columns_from_arrow
+from reviewrec.llm.common import checkpointed, spread, with_columns_from_arrow
 from reviewrec.llm.components import connected_components
 
 HASH_SEED = 42
@@ -96,7 +96,8 @@ def near_duplicate_groups(
     """
     rows = with_fingerprints(docs.select(F.col(id).alias("id"), F.col(text).alias("text")), shingle_words).drop("text")
     rows = checkpointed(rows)
-    prints = checkpointed(rows.groupBy("fingerprint").agg(F.min("id").alias("id")).where("id is not null"))
+    distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("id")).where("id is not null")
+    prints = checkpointed(spread(distinct, "fingerprint"))
     groups = connected_components(near_fingerprint_links(prints, max_bits), "id", "other")
     labelled = prints.join(groups, prints["id"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
