@@ -52,7 +52,7 @@ class BytePairEncoder:
     Many pre-tokens are encoded together: each step reads one more byte of all of them.
     """
 
-    REMEMBERED_WORDS = 500_000
+    REMEMBERED_WORDS = 300_000
     PAIR_BITS = 20
 
     def __init__(self, path: str):

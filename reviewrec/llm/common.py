@@ -13,32 +13,18 @@ from pyspark.sql import types as T
 
 
 def per_process(key: str, build: Callable[[], object]) -> object:
-    """``build()`` once per Python process, kept across tasks.
+    """``build()`` once per Python process, kept across tasks until two later ones replace it.
 
     Functions shipped by value get new module globals in every task, so what
     is costly to build (vocabularies, caches) is kept on one registered module.
     """
-    store = sys.modules.setdefault("reviewrec_worker_store", types.ModuleType("reviewrec_worker_store")).__dict__
-    if key not in store:
-        store[key] = build()
-    return store[key]
-
-
-class BoundedCache(dict):
-    """Word -> result of ``compute(word)``, forgotten as a whole when it holds ``limit`` characters."""
-
-    def __init__(self, compute: Callable, limit: int = 24_000_000):
-        self.compute, self.limit, self.held = compute, limit, 0
-
-    def __missing__(self, word):
-        value = self.compute(word)
-        if len(word) < 256:
-            self.held += len(word) + 32
-            if self.held > self.limit:
-                self.clear()
-                self.held = 0
-            self[word] = value
-        return value
+    store = sys.modules.setdefault("reviewrec_worker_store", types.ModuleType("reviewrec_worker_store"))
+    kept = store.__dict__.setdefault("kept", {})
+    if key not in kept:
+        for oldest in list(kept)[:-1]:
+            del kept[oldest]
+        kept[key] = build()
+    return kept[key]
 
 
 def with_columns_from_arrow(

@@ -131,7 +131,7 @@ def _parts(word: bytes) -> list[bytes]:
 class Labeller:
     """Labels texts with a network, remembering each word's sum of position probabilities."""
 
-    REMEMBERED_WORDS = 1_000_000
+    REMEMBERED_WORDS = 250_000
 
     def __init__(self, net: ByteNetwork):
         self.net = net

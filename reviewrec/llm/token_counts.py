@@ -38,7 +38,7 @@ def balanced_batches(pieces: Iterable[str], max_bytes: int = 1 << 18) -> Iterato
 class LengthCounter:
     """Counts tokens with ``tokenizers`` (.json files) or ``sentencepiece`` (.model files)."""
 
-    REMEMBERED_WORDS = 1_000_000
+    REMEMBERED_WORDS = 400_000
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
