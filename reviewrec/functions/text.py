@@ -20,7 +20,7 @@ WHITESPACE_CLASS = (
 )
 
 _NOT_LETTER_OR_SPACE = f"[^a-zA-Z{WHITESPACE_CLASS}]"
-_EDGE_SPACE = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\\z"
+_EDGE_SPACE = f"^[{WHITESPACE_CLASS}]+|(?<![{WHITESPACE_CLASS}])[{WHITESPACE_CLASS}]++\\z"
 
 
 def clean_text(text: Column) -> Column:

@@ -10,7 +10,6 @@ user or product has no factors are dropped, not filled.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -35,6 +34,7 @@ class FactorFit:
     rmse: float | None
     scored_rows: int
     mean_rmse: float | None
+    blocks: int = 10
     validation: list = field(default_factory=list)
 
 
@@ -51,17 +51,9 @@ def als_estimator(rank: int, max_iter: int, reg_param: float, seed: int = 42, bl
     )
 
 
-# Training ratings per ALS block: every iteration runs one task per block,
-# so blocks much smaller than this cost more in scheduling than they gain.
-RATINGS_PER_BLOCK = 25_000
-
-
-def default_blocks(df: DataFrame, ratings: int) -> int:
-    """Blocks for ``ratings`` training rows: about RATINGS_PER_BLOCK each, at
-    most one per core of the cluster (and at least MLlib's default of 10 on
-    a large input)."""
-    most = max(10, df.sparkSession.sparkContext.defaultParallelism)
-    return max(1, min(most, math.ceil(ratings / RATINGS_PER_BLOCK)))
+# User and item blocks of a fit. The model depends on them, so they never follow the cluster or
+# the data by themselves: raise them with the number of ratings, a few million for each block.
+BLOCKS = 10
 
 
 def save_factor_model(model: ALSModel, users: DataFrame, items: DataFrame, path: str) -> None:
@@ -113,18 +105,18 @@ def rmse_frame(predictions: DataFrame, label_col: str = "rating", prediction_col
 
 def fit_factors(
     triples: DataFrame, grid: list[tuple[int, int, float]] | None = None, train_share: float = 0.8,
-    seed: int = 42, fit_share: float = 0.75, parallelism: int = 4,
+    seed: int = 42, fit_share: float = 0.75, parallelism: int = 4, blocks: int = BLOCKS,
 ) -> FactorFit:
     """Select over ``grid`` (rank, max_iter, reg_param), refit, test.
 
     ``triples`` holds review_id, user, item and rating. Grid points are
     fitted by up to ``parallelism`` concurrent Spark jobs; every fit is
-    seeded, so the choice does not depend on their timing.
+    seeded, so the choice does not depend on their timing. The same ratings,
+    seed and ``blocks`` give the same model on any cluster.
     """
     grid = grid or LIVE_GRID
     train, test = split_triples(triples, train_share, seed)
     train = train.persist()
-    blocks = default_blocks(triples, train.count())
     validation = []
     if len(grid) == 1:
         best = grid[0]
@@ -153,42 +145,5 @@ def fit_factors(
     mean_rmse, _ = rmse(predictions.withColumn("_mean", F.lit(mean)), prediction_col="_mean") if mean is not None else (None, 0)
     predictions.unpersist()
     train.unpersist()
-    return FactorFit(model, rank, max_iter, reg, test_rmse, scored_rows, mean_rmse, validation)
-
-
-def k_bucket(k, base: int = 8):
-    """Smallest power of ``base`` at least ``k``: users with similar list sizes share one call.
-
-    Scoring work is the same however users are grouped (each user is scored
-    against every item once); coarser buckets mean fewer jobs, at the price
-    of fetching up to ``base`` times the rows a user needs.
-    """
-    exponent = F.ceil(F.log(float(base), F.greatest(k, F.lit(1)).cast("double")) - F.lit(1e-9))
-    return F.pow(F.lit(base), exponent).cast("int")
-
-
-def top_items(model: ALSModel, wants: DataFrame) -> DataFrame:
-    """(user_idx, item_idx, raw_prediction): each user's top ``k`` items by factors.
+    return FactorFit(model, rank, max_iter, reg, test_rmse, scored_rows, mean_rmse, blocks, validation)
 
-    ``wants`` holds (user_idx, k). ``recommendForUserSubset`` scores users
-    against items block by block and keeps a bounded top-k per user, so the
-    user-by-item matrix is never materialised. Users are grouped by k rounded
-    up to a power of eight, so one heavy reviewer does not raise k for all;
-    the few distinct buckets are served one call each.
-    """
-    with_factors = wants.join(model.userFactors.select(F.col("id").alias("user_idx")), "user_idx")
-    bucketed = with_factors.withColumn("_k", k_bucket(F.col("k")))
-    buckets = sorted(r["_k"] for r in bucketed.select("_k").distinct().collect())
-    parts = []
-    for k in buckets:
-        subset = bucketed.where(F.col("_k") == k).select(F.col("user_idx").alias("user"))
-        recs = model.recommendForUserSubset(subset, int(k))
-        parts.append(recs.select(F.col("user").alias("user_idx"), F.explode("recommendations").alias("r")))
-    if not parts:
-        return wants.sparkSession.createDataFrame([], "user_idx int, item_idx int, raw_prediction double")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "user_idx", F.col("r.item").alias("item_idx"), F.col("r.rating").cast("double").alias("raw_prediction")
-    )

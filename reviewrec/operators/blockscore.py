@@ -28,6 +28,9 @@ from pyspark.sql import functions as F
 # module's functions by value leaves workers needing only numpy and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Tasks of one scoring pass; each takes several block pairs when there are more.
+MOST_TASKS = 10_000
+
 _OUT = "user_idx int, item_idx int, raw_prediction double"
 
 
@@ -70,7 +73,7 @@ def _best_unseen(left: pd.DataFrame, right: pd.DataFrame, score_block) -> pd.Dat
 
 def top_unseen_by(
     users: DataFrame, items: DataFrame, wants: DataFrame, seen: DataFrame, score_block=dot_scores,
-    block_size: int = 1024,
+    block_size: int = 2048,
 ) -> DataFrame:
     """(user_idx, item_idx, raw_prediction): each wanted user's best ``n`` unseen items.
 
@@ -106,13 +109,16 @@ def top_unseen_by(
     item_rows = items.select(
         F.explode(F.sequence(F.lit(0), F.lit(ub - 1))).alias("ublock"), iblock("item_idx").alias("iblock"), "*"
     )
-    left = user_rows.unionByName(seen_rows).groupBy("ublock", "iblock")
-    right = item_rows.groupBy("ublock", "iblock")
+    # The blocks are small but costly to score: an explicit count keeps adaptive execution from
+    # merging them into one task.
+    tasks = min(2 * ub * ib, MOST_TASKS)
+    left = user_rows.unionByName(seen_rows).repartition(tasks, "ublock", "iblock").groupBy("ublock", "iblock")
+    right = item_rows.repartition(tasks, "ublock", "iblock").groupBy("ublock", "iblock")
     return left.cogroup(right).applyInPandas(partial(_best_unseen, score_block=score_block), _OUT)
 
 
 def top_unseen(
-    user_factors: DataFrame, item_factors: DataFrame, wants: DataFrame, seen: DataFrame, block_size: int = 1024
+    user_factors: DataFrame, item_factors: DataFrame, wants: DataFrame, seen: DataFrame, block_size: int = 2048
 ) -> DataFrame:
     """Best ``n`` unseen items per wanted user from ALS factors ((id, features) frames).
 

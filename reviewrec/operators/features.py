@@ -18,7 +18,6 @@ from reviewrec.functions.text import clean_text
 
 NUM_FEATURES = 1000
 
-_SPARSE_STRUCT = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
 def with_cleaned_text(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -74,11 +73,11 @@ def sparse_entries(vector: Column) -> Column:
     """Array of (index, value) structs of a sparse MLlib vector.
 
     A vector's SQL form is a struct of type, size, indices and values, so
-    rendering and re-reading that struct exposes the non-zero entries
+    reading that struct exposes the non-zero entries
     without densifying to ``num_features`` doubles per row.
     """
-    parsed = F.from_json(F.to_json(F.struct(vector.alias("v"))), _SPARSE_STRUCT)
-    return F.arrays_zip(parsed["v"]["indices"].alias("index"), parsed["v"]["values"].alias("value"))
+    parsed = F.unwrap_udt(vector)
+    return F.arrays_zip(parsed["indices"].alias("index"), parsed["values"].alias("value"))
 
 
 def bucket_counts(with_tf: DataFrame, keys: list[str], vector_col: str = "tf_features") -> DataFrame:

@@ -8,7 +8,6 @@ positive.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,10 +21,9 @@ from reviewrec.functions.ratings import positive_probability, sentiment_label
 from reviewrec.operators.features import NUM_FEATURES, feature_stages, with_cleaned_text
 
 
-# Rows per partition of the training set: each optimiser iteration is one
-# Spark job over every partition, so tiny partitions cost more in scheduling
-# than they save in parallel work.
-TRAIN_ROWS_PER_PARTITION = 100_000
+# Partitions the classifier trains on. The order of summation depends on them, so they are fixed
+# and never follow the cluster: raise them with the data, about a million rows for each.
+TRAIN_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -110,7 +108,7 @@ def fit_text_features(staged: DataFrame, train_share: float = 0.8, seed: int = 4
 
 def fit_sentiment(
     staged: DataFrame, train_share: float = 0.8, seed: int = 42, num_features: int = NUM_FEATURES,
-    max_iter: int = 100, features: PipelineModel | None = None,
+    max_iter: int = 100, features: PipelineModel | None = None, train_partitions: int = TRAIN_PARTITIONS,
 ) -> SentimentFit:
     """Fit on the training part of the polar reviews; evaluate on the rest.
 
@@ -127,9 +125,10 @@ def fit_sentiment(
     if features is None:
         features = Pipeline(stages=stages[:-1]).fit(train)
     # Features are computed once, in parallel, and kept; the optimiser's many
-    # passes then run over few, well-filled partitions of them.
-    feats = features.transform(train).select("features", "sentiment_label").persist()
-    classifier = stages[-1].fit(feats.coalesce(max(1, math.ceil(sizes["n"] / TRAIN_ROWS_PER_PARTITION))))
+    # passes then run over a fixed number of partitions of them.
+    feats = features.transform(train).select("review_id", "features", "sentiment_label").repartition(
+        train_partitions, "review_id").select("features", "sentiment_label").persist()
+    classifier = stages[-1].fit(feats)
     feats.unpersist()
     model = PipelineModel(stages=[*features.stages, classifier])
     scored_test = score_sentiment(model, test)

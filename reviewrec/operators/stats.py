@@ -183,10 +183,12 @@ def sample_users(active: DataFrame, n: int = 3) -> DataFrame:
 def user_history(rows: DataFrame, users: DataFrame, k: int = 3) -> DataFrame:
     """Each user's first k rows by (review_id, parent_asin): rank 1..k.
 
+    Versions of a re-sent review follow rating and score, so the order is fixed.
+
     A sampled user may be a very active account, so the ranking is salted.
     """
     own = rows.join(users.select("user_id"), "user_id", "left_semi")
-    ranked = top_n_per_group(own, ["user_id"], [F.col("review_id"), F.col("parent_asin")], k)
+    ranked = top_n_per_group(own, ["user_id"], [F.col(c) for c in ("review_id", "parent_asin", "rating", "sentiment_score")], k)
     return ranked.select(
         "user_id", F.col("rank").cast("int"), "parent_asin", "rating", "enhanced_rating", "sentiment_score"
     )
@@ -194,7 +196,7 @@ def user_history(rows: DataFrame, users: DataFrame, k: int = 3) -> DataFrame:
 
 def preview_ratings(rows: DataFrame, n: int = 5) -> DataFrame:
     """The first n rows by (review_id, parent_asin) with their blend."""
-    order = [F.col("review_id"), F.col("parent_asin")]
+    order = [F.col(c) for c in ("review_id", "parent_asin", "rating", "sentiment_score")]
     top = rows.orderBy(*order).limit(n)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"), "review_id", "rating", "sentiment_score", "enhanced_rating"

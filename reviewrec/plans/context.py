@@ -20,8 +20,8 @@ from reviewrec.operators.index import apply_index, build_id_index
 from reviewrec.operators.prepare import load_reviews
 from reviewrec.operators.recommend import product_display
 from reviewrec.operators.sentiment import fit_sentiment, fit_text_features, score_sentiment, sentiment_inputs
-from reviewrec.plans.workspace import shared_folder
-from reviewrec.sources.tables import read_products, read_requests, read_reviews, spread_to_parallelism
+from reviewrec.plans.workspace import new_run_folder, shared_folder
+from reviewrec.sources.tables import STAGED_FILES, read_products, read_requests, read_reviews, stage_parquet
 
 _RUNS: dict[tuple[str, int, str], "Run"] = {}
 
@@ -36,7 +36,7 @@ class Run:
 
     @cached_property
     def raw_reviews(self) -> DataFrame:
-        return spread_to_parallelism(read_reviews(self.spark, self.data_dir), "review_id")
+        return read_reviews(self.spark, self.data_dir)
 
     @cached_property
     def raw_products(self) -> DataFrame:
@@ -48,8 +48,12 @@ class Run:
 
     @cached_property
     def staged(self) -> DataFrame:
-        """Usable reviews with titles (the staged working table)."""
-        return load_reviews(self.raw_reviews, self.raw_products).persist(StorageLevel.MEMORY_AND_DISK)
+        """Usable reviews with titles: the staged working table, written once and read back.
+
+        Each job scans only the columns it needs from it.
+        """
+        rows = load_reviews(self.raw_reviews, self.raw_products).repartition(STAGED_FILES, "review_id")
+        return stage_parquet(rows, new_run_folder(self.spark, "staged_reviews"))
 
     @cached_property
     def index(self) -> tuple[DataFrame, DataFrame]:
@@ -111,13 +115,13 @@ class Run:
 
     def release(self) -> None:
         """Unpersist every table this run has cached and forget its fits."""
-        for name in ("staged", "sentiment_rows", "scored", "triples", "display"):
+        for name in ("sentiment_rows", "scored", "triples", "display"):
             if name in self.__dict__:
                 self.__dict__.pop(name).unpersist()
         if "index" in self.__dict__:
             for df in self.__dict__.pop("index"):
                 df.unpersist()
-        for name in ("text_features", "sentiment", "learned_matrix", "factors", "tuned_factors"):
+        for name in ("staged", "text_features", "sentiment", "learned_matrix", "factors", "tuned_factors"):
             self.__dict__.pop(name, None)
 
 

@@ -41,8 +41,7 @@ log = logging.getLogger("reviewrec")
 
 def load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage usable reviews joined to product titles as Parquet; return it read back."""
-    run = run_for(spark, data_dir)
-    return stage_parquet(run.staged, new_run_folder(spark, "staged_reviews"))
+    return run_for(spark, data_dir).staged
 
 
 def prepare_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

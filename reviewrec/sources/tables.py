@@ -36,20 +36,8 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(data_dir, REQUESTS))
 
 
-def spread_to_parallelism(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partition ``df`` by ``key`` when it has fewer partitions than the
-    cluster has cores.
-
-    A small table stored as one large row group scans as a single task, and
-    every CPU-heavy step after it (text cleaning, feature hashing) would run
-    on one core. Large inputs already scan as many splits and are returned
-    unchanged, so this never adds a shuffle at scale. The partition count of
-    a file scan comes from the file listing, without running a job.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
+# Files of a staged table. Spark packs small ones together and splits large ones when it reads them.
+STAGED_FILES = 32
 
 
 def stage_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -7,11 +7,11 @@ def test_run_is_shared_and_released(spark, odd):
     run = run_for(spark, odd)
     assert run_for(spark, odd + "/") is run
     staged = run.staged
-    assert staged.count() > 0 and staged.is_cached
+    assert staged.count() > 0
     users, items = run.index
     assert users.is_cached and items.is_cached
     run.release()
-    assert not staged.is_cached and not users.is_cached
+    assert not users.is_cached
     assert "staged" not in run.__dict__ and "index" not in run.__dict__
     assert run.staged.count() == staged.count()
 

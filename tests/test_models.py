@@ -77,8 +77,7 @@ def test_model_round_trips_with_its_index(spark, run):
     assert u2.count() == users.count() and i2.exceptAll(items).count() == 0
 
 
-def test_block_scorer_equals_brute_force_and_mllib_top_k(spark, run):
-    from reviewrec.operators.als import top_items
+def test_block_scorer_equals_brute_force(spark, run):
     from reviewrec.operators.blockscore import top_unseen
 
     model = run.factors.model
@@ -101,16 +100,6 @@ def test_block_scorer_equals_brute_force_and_mllib_top_k(spark, run):
         assert len(mine) == len(scored)
         assert all(abs(-a[0] - b[1]) < 1e-5 for a, b in zip(scored, mine))
         assert [i for _, i in scored] == [i for i, _ in mine] or len({round(-a[0], 5) for a in scored}) < 7
-    # The MLlib top-k path serves the same lists.
-    k = wants.join(seen.groupBy("user_idx").count(), "user_idx", "left").select(
-        "user_idx", (F.col("n") + F.coalesce(F.col("count"), F.lit(0))).alias("k"))
-    mllib = top_items(model, k).join(seen, ["user_idx", "item_idx"], "left_anti")
-    best = {}
-    for r in mllib.collect():
-        best.setdefault(r.user_idx, []).append((r.raw_prediction, r.item_idx))
-    for u, lst in best.items():
-        top = sorted(lst, key=lambda t: (-t[0], t[1]))[:7]
-        assert [round(s, 4) for s, _ in top] == [round(s, 4) for _, s in sorted(got[u], key=lambda t: (-t[1], t[0]))[:7]]
 
 
 def test_tf_idf_weights_follow_the_formula(spark, sf001, run):

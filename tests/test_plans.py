@@ -5,6 +5,7 @@ not depend on partitioning."""
 import pytest
 from pyspark.sql import functions as F
 
+from reviewrec.functions.text import clean_text
 from reviewrec.operators.sentiment import train_test_split
 from reviewrec.plans import jobs
 
@@ -44,3 +45,32 @@ def test_split_ignores_partitioning(spark):
     assert a == b
     share = sum(p == "train" for p in a.values()) / len(a)
     assert 0.77 < share < 0.83
+
+
+def test_reports_scan_only_their_columns(spark, sf001):
+    plan = jobs.rating_distribution(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<rating:double>" in plan and "InMemoryTableScan" not in plan
+
+
+def test_block_pairs_are_scored_in_several_tasks(spark):
+    from reviewrec.operators.blockscore import top_unseen
+
+    users, items = (spark.range(100).selectExpr("cast(id as int) id", "array(cast(id as float), 1f) features") for _ in "ui")
+    wants = spark.range(100).selectExpr("cast(id as int) user_idx", "2 n")
+    seen = spark.createDataFrame([], "user_idx int, item_idx int")
+    scored = top_unseen(users, items, wants, seen, block_size=25)
+    assert scored.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_fits_do_not_follow_the_cluster():
+    import inspect
+
+    from reviewrec.operators import als, sentiment
+
+    assert inspect.signature(als.fit_factors).parameters["blocks"].default == als.BLOCKS
+    assert "defaultParallelism" not in inspect.getsource(als) + inspect.getsource(sentiment)
+
+
+def test_long_inner_space_is_cleaned_in_linear_time(spark):
+    row = spark.range(1).select(clean_text(F.concat(F.lit("a"), F.repeat(F.lit(" "), 100_000), F.lit("b  "))).alias("t")).first()
+    assert row["t"] == "a" + " " * 100_000 + "b"

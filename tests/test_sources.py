@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from reviewrec.sources.tables import read_reviews, spread_to_parallelism, stage_parquet
+from reviewrec.sources.tables import read_reviews, stage_parquet
 
 
 def test_reader_applies_the_declared_schema(spark, odd):
@@ -20,10 +20,3 @@ def test_staging_never_overwrites(spark):
     with pytest.raises(Exception):
         stage_parquet(df, path)
 
-
-def test_spreading_only_touches_small_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread_to_parallelism(small, "id").rdd.getNumPartitions() == cores
-    wide = spark.range(100).repartition(cores * 2)
-    assert spread_to_parallelism(wide, "id") is wide
