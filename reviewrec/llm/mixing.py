@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reviewrec.llm.common import checkpointed
 
-GROUP_ROWS = 20_000
+GROUP_ROWS = 4_000
 
 
 def source_targets(sizes: pd.DataFrame, weights: list[float], share: float, most_copies: float) -> pd.DataFrame:
