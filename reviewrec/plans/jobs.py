@@ -362,6 +362,18 @@ def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.product_sentiment_summary(run_for(spark, data_dir).learned_matrix)
 
 
+def category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars, learned sentiment and blended rating per main category of the catalogue."""
+    run = run_for(spark, data_dir)
+    return insights.category_sentiment(run.learned_matrix, run.raw_products)
+
+
+def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each catalogue product is served, and how much of the catalogue is served at all."""
+    _, items = run_for(spark, data_dir).index
+    return insights.recommendation_coverage(recommendations(spark, data_dir), items)
+
+
 # ------------------------------------------------------------- chart bundle
 
 CHART_COLUMNS = ["panel", "label", "x", "x_end", "y"]
