@@ -7,7 +7,9 @@ from reviewrec.llm import chat, embedding_dedup, mixing, topk, training_order
 from reviewrec.llm.common import shared_folder
 
 
-def test_mix_meets_targets_and_repeats(spark):
+@pytest.mark.parametrize("group_rows", [4_000, 40])
+def test_mix_meets_targets_and_repeats(spark, monkeypatch, group_rows):
+    monkeypatch.setattr(mixing, "GROUP_ROWS", group_rows)
     rows = [(i, f"s{i % 4}" if i % 9 else None, "w " * (i % 50)) for i in range(2_000)] + [(5_000, "empty", None)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
     mixed = mixing.mix(docs, [5, 2, 1], 1.5).toPandas()
