@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reviewrec.operators.ranking import top_n_per_group
 
 DEFAULT_ITEMS = 5
+BROADCAST_PRODUCTS = 200_000
 UNKNOWN_TITLE = "Unknown Product"
 
 
@@ -50,7 +51,9 @@ def candidate_items(
     ``max_candidates + seen``: each user expands to that many ids, an
     equi-join maps them to products, and the seen ones are anti-joined away.
     The expansion is bounded by the user's own review count, never by the
-    catalogue size.
+    catalogue size. All users share the lowest ids, so the dictionary rows
+    below the largest bound are broadcast while they are few; beyond
+    ``BROADCAST_PRODUCTS`` the skewed join is left to adaptive execution.
     """
     seen = rated.groupBy("user_id").agg(F.count("*").alias("_seen"))
     upto = F.lit(max_candidates) + F.coalesce(F.col("_seen"), F.lit(0))
@@ -64,8 +67,10 @@ def candidate_items(
     ids = chunks.select(
         "user_id", F.explode(F.sequence(start, F.least(start + chunk, F.col("_upto")) - 1)).alias("item_idx")
     )
+    most = bounds.agg(F.max("_upto")).first()[0] or 0
+    lowest = items.where(F.col("item_idx") < most)
     # Ids past the last product find no dictionary row and drop out here.
-    unseen = ids.join(items, "item_idx").join(rated, ["user_id", "parent_asin"], "left_anti")
+    unseen = ids.join(F.broadcast(lowest) if most <= BROADCAST_PRODUCTS else lowest, "item_idx").join(rated, ["user_id", "parent_asin"], "left_anti")
     ranked = top_n_per_group(unseen, ["user_id"], [F.col("item_idx")], max_candidates)
     return ranked.select("user_id", "parent_asin", "item_idx")
 
@@ -100,12 +105,13 @@ def rank_unseen(
     or None when the candidates already exclude them; ``sizes``:
     (user_idx, n). Ordered by raw prediction descending, then product id
     ascending, so predictions above 5 keep their order although they serve
-    as 5.0.
+    as 5.0. Ids follow the order of the keys, so rows are ranked by id and
+    only the winners meet the dictionary.
     """
     unseen = candidates if rated_idx is None else candidates.join(rated_idx, ["user_idx", "item_idx"], "left_anti")
-    named = unseen.join(items, "item_idx").join(sizes.select("user_idx", "n"), "user_idx")
-    order = [F.col("raw_prediction").desc(), F.col("parent_asin").asc()]
-    return top_n_per_group(named, ["user_idx"], order, "n").select(
+    sized = unseen.join(sizes.select("user_idx", "n"), "user_idx")
+    order = [F.col("raw_prediction").desc(), F.col("item_idx").asc()]
+    return top_n_per_group(sized, ["user_idx"], order, "n").join(items, "item_idx").select(
         "user_idx", "rank", "parent_asin", "item_idx", "raw_prediction"
     )
 

@@ -81,12 +81,15 @@ class Run:
         rows = score_sentiment(self.sentiment.model, self.sentiment_rows)
         return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
-    @cached_property
+    @property
+    def blended(self) -> DataFrame:
+        """Scored rows with enhanced_rating, for reports that need no ids."""
+        return self.scored.withColumn("enhanced_rating", enhanced_rating(F.col("rating"), F.col("sentiment_score")))
+
+    @property
     def learned_matrix(self) -> DataFrame:
-        """Scored rows with enhanced_rating, user_idx and item_idx."""
-        users, items = self.index
-        blended = self.scored.withColumn("enhanced_rating", enhanced_rating(F.col("rating"), F.col("sentiment_score")))
-        return apply_index(blended, users, items)
+        """Blended rows with user_idx and item_idx."""
+        return apply_index(self.blended, *self.index)
 
     @cached_property
     def triples(self) -> DataFrame:
@@ -121,7 +124,7 @@ class Run:
         if "index" in self.__dict__:
             for df in self.__dict__.pop("index"):
                 df.unpersist()
-        for name in ("staged", "text_features", "sentiment", "learned_matrix", "factors", "tuned_factors"):
+        for name in ("staged", "text_features", "sentiment", "factors", "tuned_factors"):
             self.__dict__.pop(name, None)
 
 

@@ -8,7 +8,9 @@ share one fit per session and data directory (see ``context``).
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +32,10 @@ from reviewrec.operators.recommend import rated_items as seen_pairs
 from reviewrec.operators.recommend import requested_users
 from reviewrec.plans.context import run_for
 from reviewrec.plans.serving import serve
-from reviewrec.plans.workspace import new_run_folder
-from reviewrec.sources.export import export_recommendations_csv
+from reviewrec.plans.workspace import new_run_folder, shared_folder
+from reviewrec.sources.export import read_recommendations_csv, write_recommendations_csv
 from reviewrec.sources.tables import stage_parquet
+from reviewrec.sources.versions import latest_version, publish_version
 
 log = logging.getLogger("reviewrec")
 
@@ -59,18 +62,26 @@ def head_sample(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame
     return prep.head_sample(run_for(spark, data_dir).raw_reviews, n)
 
 
-def quarantine_invalid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_invalid_reviews(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
     """Validity and first failing check of every raw record; rejected
-    records are written, with their reason, to a quarantine table."""
+    records are written, with their reason, to the table ``quarantine``."""
     raw = run_for(spark, data_dir).raw_reviews
-    prep.rejected_reviews(raw).write.parquet(new_run_folder(spark, "quarantine"))
+    prep.rejected_reviews(raw).write.parquet(quarantine or new_run_folder(spark, "quarantine"))
     return prep.quarantine_check(raw)
 
 
-def review_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every record into a current-version table keyed by review_id."""
+def review_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge every record into the current-version table in folder ``table``, keyed by review_id.
+
+    The merged table becomes the folder's next version. Without ``table``, each application
+    keeps one for every data directory.
+    """
+    if table is None:
+        source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+        table = f"{shared_folder(spark)}/reviewrec/current_reviews/{spark.sparkContext.applicationId}-{source}"
+    log.info("current reviews: %s", table)
     raw = run_for(spark, data_dir).raw_reviews
-    return stage_parquet(prep.merge_latest(None, raw), new_run_folder(spark, "current_reviews"))
+    return publish_version(prep.merge_latest(latest_version(spark, table), raw), table)
 
 
 # ------------------------------------------------------ text and sentiment
@@ -183,16 +194,16 @@ def matrix_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------- ALS model
 
 
-def als_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def als_training(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
     """Fit ALS on 80% of the learned-score triples; parameters and test RMSE.
 
     The fitted model is saved together with the two id dictionaries that
-    translate its integer ids back to user and product keys.
+    translate its integer ids back to user and product keys, in ``model_folder``.
     """
     run = run_for(spark, data_dir)
     fit = run.factors
     users, items = run.index
-    als_ops.save_factor_model(fit.model, users, items, new_run_folder(spark, "factor_model"))
+    als_ops.save_factor_model(fit.model, users, items, model_folder or new_run_folder(spark, "factor_model"))
     log.info("ALS rank %d: test RMSE %s over %d rows (training mean: %s)", fit.rank, fit.rmse, fit.scored_rows, fit.mean_rmse)
     row = ("ALS", users.count(), items.count(), fit.rank, fit.max_iter, float(fit.reg_param), fit.rmse, fit.scored_rows)
     return spark.createDataFrame(
@@ -249,6 +260,11 @@ def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve(run.staged, run.requests, users, items, run.display, **_als_scorer(run.factors.model))
 
 
+def _served_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served rows as a written table, for jobs that read them more than once."""
+    return stage_parquet(recommendations(spark, data_dir), new_run_folder(spark, "recommendations"))
+
+
 def show_recommendations(spark: SparkSession, data_dir: str, num_users: int = 3, n: int = 5) -> DataFrame:
     """Top five unseen products for each of the sampled active users."""
     run = run_for(spark, data_dir)
@@ -264,9 +280,10 @@ def show_recommendations(spark: SparkSession, data_dir: str, num_users: int = 3,
 AUC_FLOOR = 0.85
 
 
-def recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendation_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole batch run; writes the CSV export and the summary table.
 
+    They lie in ``recommendations_csv`` and ``summary`` below the new folder ``output``.
     The run's quality gates are logged: held-out sentiment AUC above
     AUC_FLOOR, and held-out factor RMSE below that of predicting the training
     mean; a failed gate is logged as a warning.
@@ -278,14 +295,40 @@ def recommendation_run(spark: SparkSession, data_dir: str) -> DataFrame:
         log.warning("sentiment AUC %.4f is not above %.2f", auc, AUC_FLOOR)
     if fit.rmse is None or fit.mean_rmse is None or not fit.rmse < fit.mean_rmse:
         log.warning("ALS RMSE %s does not beat the training mean (%s)", fit.rmse, fit.mean_rmse)
-    recs = recommendations(spark, data_dir).persist()
-    export_recommendations_csv(recs, new_run_folder(spark, "recommendations_csv"))
-    users, items = run.index
-    summary = reports.run_summary(run.staged, users, items, run.sentiment.auc, recs)
-    summary.write.parquet(new_run_folder(spark, "run_summary"))
+    output = output or new_run_folder(spark, "recommendation_run")
+    recs = _served_once(spark, data_dir)
+    write_recommendations_csv(recs, f"{output}/recommendations_csv")
+    summary = reports.run_summary(run.staged, *run.index, auc, recs)
+    summary.write.parquet(f"{output}/summary")
+    log.info("run summary: %s", summary.first().asDict())
     return recs
 
 
+def publish_run(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Do the whole run and write every output below a new folder of ``base``; returns what lies where.
+
+    One row per output: its name, path and rows read back (null for models). Without
+    recommendations no CSV is written: its path is null and its rows are 0.
+    """
+    run = run_for(spark, data_dir)
+    folder = f"{base.rstrip('/')}/run-{uuid.uuid4().hex}" if base else new_run_folder(spark, "published_run")
+    path = {name: f"{folder}/{name}" for name in (
+        "staged_reviews", "quarantined_reviews", "recommendations", "summary", "sentiment_model", "factor_model")}
+    rows = dict.fromkeys(path)
+    rows["staged_reviews"] = stage_parquet(run.staged, path["staged_reviews"]).count()
+    rows["quarantined_reviews"] = stage_parquet(prep.rejected_reviews(run.raw_reviews), path["quarantined_reviews"]).count()
+    run.sentiment.model.save(path["sentiment_model"])
+    als_ops.save_factor_model(run.factors.model, *run.index, path["factor_model"])
+    recs = _served_once(spark, data_dir)
+    if write_recommendations_csv(recs, path["recommendations"]):
+        rows["recommendations"] = read_recommendations_csv(spark, path["recommendations"]).count()
+    else:
+        path["recommendations"], rows["recommendations"] = None, 0
+    summary = reports.run_summary(run.staged, *run.index, run.sentiment.auc, recs)
+    rows["summary"] = stage_parquet(summary, path["summary"]).count()
+    return spark.createDataFrame([(name, path[name], rows[name]) for name in path], "output string, path string, rows bigint")
+
+
 # ------------------------------------------------------------------ reports
 
 
@@ -359,19 +402,24 @@ def sentiment_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: stars, learned sentiment, blended rating and disagreements."""
-    return insights.product_sentiment_summary(run_for(spark, data_dir).learned_matrix)
+    return insights.product_sentiment_summary(run_for(spark, data_dir).blended)
 
 
 def category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stars, learned sentiment and blended rating per main category of the catalogue."""
     run = run_for(spark, data_dir)
-    return insights.category_sentiment(run.learned_matrix, run.raw_products)
+    return insights.category_sentiment(run.blended, run.raw_products)
+
+
+def complaint_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per product, the words that set its bad reviews apart from its good ones."""
+    return insights.complaint_terms(feat.remove_stop_words(feat.tokenize(_cleaned(spark, data_dir))), n)
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each catalogue product is served, and how much of the catalogue is served at all."""
     _, items = run_for(spark, data_dir).index
-    return insights.recommendation_coverage(recommendations(spark, data_dir), items)
+    return insights.recommendation_coverage(_served_once(spark, data_dir), items)
 
 
 # ------------------------------------------------------------- chart bundle
@@ -402,8 +450,8 @@ def chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_for(spark, data_dir)
     staged = run.staged
     users, items = run.index
-    matrix = run.learned_matrix
-    recs = recommendations(spark, data_dir).persist()
+    matrix = run.blended
+    recs = _served_once(spark, data_dir)
     labelled = sent.label_sentiment(staged)
     trend = stats.rating_sentiment_trend(matrix).first()
     summary = reports.run_summary(staged, users, items, run.sentiment.auc, recs).first().asDict()

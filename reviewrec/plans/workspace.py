@@ -8,10 +8,13 @@ run takes a new sub-folder and never removes anything.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger("reviewrec")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
@@ -26,5 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's output table ``name``."""
-    return f"{shared_folder(spark)}/reviewrec/{name}-{uuid.uuid4().hex}"
+    """A fresh folder for one run's output table ``name``; its path is logged."""
+    folder = f"{shared_folder(spark)}/reviewrec/{name}-{uuid.uuid4().hex}"
+    log.info("%s: %s", name, folder)
+    return folder

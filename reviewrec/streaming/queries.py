@@ -5,13 +5,15 @@ Sinks and their guarantees:
 * Ingestion appends through Spark's file sink, which commits each
   micro-batch in its own log, so a replayed batch is never written twice.
 * Running aggregates use ``foreachBatch`` and write each micro-batch's
-  output to its own folder named by the batch id, replacing that folder on
-  replay. Readers take the committed batch folders, so a batch stopped
-  mid-write is invisible until its replay completes.
+  output to a new folder named by the batch id. Readers take one finished
+  write of each batch, so a batch stopped mid-write is invisible until its
+  replay completes, and a replayed one counts once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewrec.operators.features import with_cleaned_text
 from reviewrec.operators.prepare import REVIEW_FIELDS, is_valid_review, rejection_reason
 from reviewrec.operators.sentiment import score_sentiment
+from reviewrec.sources.versions import finished_writes
 
 STAGED_STREAM_COLUMNS = ["review_id", *REVIEW_FIELDS, "ingested_at"]
 
@@ -42,11 +45,20 @@ def start_ingest(records: DataFrame, staged_path: str, quarantine_path: str, che
 
 def _write_batch_folder(out: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        rows.write.parquet(f"{out}/batch-{batch_id:012d}-{uuid.uuid4().hex}")
 
     return write
 
 
+def read_batches(spark: SparkSession, out: str, schema: str) -> DataFrame:
+    """All finished micro-batches below ``out``, with their ``batch_id``."""
+    schema = f"{schema}, batch_id long"
+    batches = {name.rsplit("-", 1)[0]: name for name in finished_writes(spark, out)}
+    paths = [f"{out}/{name}" for name in batches.values()]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def start_rating_counts(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Running count of valid records per rating; every batch writes the
     complete table (one row per distinct rating, a handful of rows)."""
@@ -57,7 +69,7 @@ def start_rating_counts(records: DataFrame, out: str, checkpoint: str) -> Stream
 
 def latest_complete_table(spark: SparkSession, out: str, schema: str) -> DataFrame:
     """The table written by the last committed micro-batch of a complete-mode query."""
-    written = spark.read.schema(f"{schema}, batch_id long").parquet(out)
+    written = read_batches(spark, out, schema)
     last = written.agg(F.max("batch_id")).first()[0]
     return written.where(F.col("batch_id") == last).drop("batch_id")
 
@@ -89,7 +101,7 @@ def daily_product_counts(spark: SparkSession, out: str) -> DataFrame:
     Each review key's count is taken from the last batch that changed it;
     records sum those counts and reviews count the keys.
     """
-    log = spark.read.schema("parent_asin string, day date, review_id long, records long, batch_id long").parquet(out)
+    log = read_batches(spark, out, "parent_asin string, day date, review_id long, records long")
     latest = log.groupBy("parent_asin", "day", "review_id").agg(
         F.max_by("records", "batch_id").alias("records")
     )
@@ -98,6 +110,21 @@ def daily_product_counts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
+def start_current_ratings(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Keep the latest version of every review in state and emit those that each micro-batch renewed."""
+    version = F.struct("ingested_at", is_valid_review().alias("counts"), "parent_asin", "rating")
+    current = records.groupBy("review_id").agg(F.max(version).alias("v")).select("review_id", "v.*")
+    return _available_now(current.writeStream.outputMode("update").foreachBatch(_write_batch_folder(out)), checkpoint).start()
+
+
+def product_ratings(spark: SparkSession, out: str) -> DataFrame:
+    """Per product: reviews whose current version is valid, and their mean stars."""
+    log = read_batches(spark, out, "review_id long, ingested_at timestamp, counts boolean, parent_asin string, rating double")
+    latest = log.groupBy("review_id").agg(F.max(F.struct("ingested_at", "counts", "parent_asin", "rating")).alias("v"))
+    return latest.select("v.*").where("counts").groupBy("parent_asin").agg(
+        F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"))
+
+
 def start_scoring(records: DataFrame, model: PipelineModel, out: str, checkpoint: str) -> StreamingQuery:
     """Score valid arriving records with an already fitted sentiment model
     and append (review_id, ingested_at, cleaned_text, sentiment_score)."""

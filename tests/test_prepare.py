@@ -4,7 +4,9 @@ import datetime as dt
 
 
 from reviewrec.operators import prepare as prep
+from reviewrec.plans import jobs
 from reviewrec.sources.schemas import PRODUCT_SCHEMA, REVIEW_SCHEMA
+from reviewrec.sources.versions import latest_version
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -73,3 +75,21 @@ def test_merge_keeps_latest_and_is_order_free(spark):
     assert snapshot(forward) == want
     assert snapshot(backward) == want
     assert snapshot(repeated) == want
+
+
+def test_second_batch_merges_into_the_first_table(spark, tmp_path):
+    late = T0 + dt.timedelta(days=30)
+    batches = {
+        "a": [review(1, text="v1"), review(2, text="only")],
+        "b": [review(1, text="v2", at=late), review(3, text="new")],
+    }
+    for name, rows in batches.items():
+        spark.createDataFrame(rows, REVIEW_SCHEMA).write.parquet(f"{tmp_path}/{name}/user_reviews.parquet")
+    want = [(1, "v2"), (2, "only"), (3, "new")]
+    for table, order in (("forward", "ab"), ("backward", "ba"), ("repeated", "abab")):
+        for name in order:
+            merged = jobs.review_upsert(spark, f"{tmp_path}/{name}", f"{tmp_path}/{table}")
+        assert sorted((r.review_id, r.text) for r in merged.collect()) == want
+    # A version whose write never finished is not read.
+    (tmp_path / "forward" / "version-000000009-stopped").mkdir()
+    assert latest_version(spark, f"{tmp_path}/forward").count() == 3

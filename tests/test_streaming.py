@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reviewrec.operators.prepare import is_valid_review
+from reviewrec.operators.prepare import is_valid_review, latest_versions
 from reviewrec.sources.schemas import REVIEW_SCHEMA
 from reviewrec.streaming import queries as sq
 from reviewrec.streaming.sources import review_stream
@@ -115,3 +115,16 @@ def test_stopping_mid_backlog_and_resuming_counts_each_record_once(spark, odd):
         F.count("*").alias("records"), F.countDistinct("review_id").alias("reviews")
     )
     assert sorted(sq.daily_product_counts(spark, f"{out}/daily").collect()) == sorted(want_daily.collect())
+
+
+def test_edited_reviews_correct_live_ratings_across_restarts(spark, odd):
+    raw, root = _arrivals(spark, odd, parts=3)
+    inbox, out = tempfile.mkdtemp(prefix="inbox-"), tempfile.mkdtemp(prefix="live-")
+    for part in (3, 1, 2):
+        _land(root, inbox, part)
+        sq.await_all([sq.start_current_ratings(review_stream(spark, inbox), f"{out}/log", f"{out}/ck")])
+    # A write that was stopped half-way leaves a folder without a success mark.
+    os.mkdir(f"{out}/log/batch-000000000009-stopped")
+    current = latest_versions(raw).where(is_valid_review())
+    want = current.groupBy("parent_asin").agg(F.count("*"), F.avg("rating"))
+    assert sorted(sq.product_ratings(spark, f"{out}/log").collect()) == sorted(want.collect())
