@@ -102,6 +102,8 @@ def train(words: list[tuple[str, str]], hidden: int = 16, steps: int = 1_500, ba
     rng = np.random.default_rng(seed)
     languages = sorted({language for _, language in words})
     net = ByteNetwork.new(languages, hidden, rng)
+    if not words:
+        return net
     by_length: dict[int, list[tuple[bytes, int]]] = {}
     for word, language in words:
         for part in _parts(word.encode()):
@@ -158,6 +160,8 @@ class Labeller:
 
     def label(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Most probable language and its mean probability over all positions of each text."""
+        if not self.net.languages:
+            return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         cut = [text.encode().split() for text in texts]
         if len(self.place) > self.REMEMBERED_WORDS:
             self._forget()
@@ -185,14 +189,16 @@ def train_on(docs: DataFrame, id: str = "doc_id", text: str = "text", language:
     """A network fitted to labelled documents that are not held out.
 
     At most ``SAMPLE_DOCUMENTS`` documents and ``SAMPLE_WORDS`` words for each language take part,
-    chosen by hash. The number of languages is taken to be small.
+    chosen by hash. The number of languages is taken to be small. Without any labelled
+    document the network knows no language.
     """
     usable = docs.where(~held_out(id) & F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
     by_hash = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
     chosen = usable.select(F.col(id).alias("id"), F.col(language).alias("language")).withColumn(
         "n", F.row_number().over(by_hash)).where(F.col("n") <= SAMPLE_DOCUMENTS).select(F.col("id").alias("chosen"), "language")
-    words = docs.join(F.broadcast(chosen), docs[id] == chosen["chosen"]).select(
-        "language", "chosen", F.posexplode(F.split(F.trim(text), r"[\x20\x09-\x0D]+")).alias("at", "word")).where("word <> ''")
+    texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    words = texts.join(F.broadcast(chosen), F.col("id") == F.col("chosen")).select(
+        "language", "chosen", F.posexplode(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")).alias("at", "word")).where("word <> ''")
     order = Window.partitionBy("language").orderBy(F.xxhash64("chosen", "at"), "chosen", "at")
     sample = words.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_WORDS).orderBy("language", "n")
     return train([(r["word"], r["language"]) for r in sample.select("word", "language").collect()])
@@ -201,7 +207,8 @@ def train_on(docs: DataFrame, id: str = "doc_id", text: str = "text", language:
 def with_language(docs: DataFrame, net: ByteNetwork, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, from the text alone.
 
-    A null text and one without any letter are undetermined, with score 0.
+    A null text and one without any letter are undetermined, with score 0. So is every
+    text if the network knows no language. Columns of ``docs`` with these names are replaced.
     """
     name = "language:" + hashlib.sha256(b"".join(w.tobytes() for w in net.weights.values())).hexdigest()
 

@@ -15,7 +15,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][\w.%+-]*+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"
+#: Lengths stop at what mail allows, so that no run of characters is read again and again.
+EMAIL = r"(?<![\w\p{L}])[\w\p{L}][\w\p{L}.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,126}[A-Za-z]{2,63}"
 CREDENTIAL = (r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
               r"|\b(?i:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?[0-9A-Za-z+/_-]{8,}+[\"']?")
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"

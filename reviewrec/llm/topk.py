@@ -23,9 +23,9 @@ ROW_BLOCK = 2_048
 
 
 def usable(vector: str) -> F.Column:
-    """Whether a vector is not null and holds only finite components."""
+    """Whether a vector is neither null nor empty and holds only finite components."""
     bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    return F.col(vector).isNotNull() & ~F.coalesce(bad, F.lit(False))
+    return F.col(vector).isNotNull() & (F.size(vector) > 0) & ~F.coalesce(bad, F.lit(False))
 
 
 def integer_vectors(vectors: DataFrame, id: str, vector: str, scale: int = 256) -> DataFrame:
