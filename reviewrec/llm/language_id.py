@@ -24,6 +24,7 @@ from reviewrec.llm.common import per_process, with_columns_from_arrow
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 300
 SAMPLE_WORDS = 20_000
+RANKED_PARTS = 64
 LONGEST_WORD = 48
 
 
@@ -185,6 +186,18 @@ def held_out(id: str) -> Column:
     return F.coalesce(F.pmod(F.crc32(F.col(id).cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
 
 
+def _first_by_hash(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """The ``count`` rows of each language whose keys have the smallest hashes, numbered by ``n``.
+
+    Each language is first ranked in parts, so that no task ranks all rows of a frequent one.
+    """
+    order = [F.xxhash64(*key), *key]
+    for part in ([F.pmod(F.xxhash64(*key), F.lit(RANKED_PARTS))], []):
+        ranks = F.row_number().over(Window.partitionBy("language", *part).orderBy(*order))
+        rows = rows.withColumn("n", ranks).where(F.col("n") <= count)
+    return rows
+
+
 def train_on(docs: DataFrame, id: str = "doc_id", text: str = "text", language: str = "lang") -> ByteNetwork:
     """A network fitted to labelled documents that are not held out.
 
@@ -193,14 +206,12 @@ def train_on(docs: DataFrame, id: str = "doc_id", text: str = "text", language:
     document the network knows no language.
     """
     usable = docs.where(~held_out(id) & F.col(language).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    by_hash = Window.partitionBy("language").orderBy(F.xxhash64("id"), "id")
-    chosen = usable.select(F.col(id).alias("id"), F.col(language).alias("language")).withColumn(
-        "n", F.row_number().over(by_hash)).where(F.col("n") <= SAMPLE_DOCUMENTS).select(F.col("id").alias("chosen"), "language")
+    labelled = usable.select(F.col(id).alias("chosen"), F.col(language).alias("language"))
+    chosen = _first_by_hash(labelled, SAMPLE_DOCUMENTS, "chosen").drop("n")
     texts = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     words = texts.join(F.broadcast(chosen), F.col("id") == F.col("chosen")).select(
         "language", "chosen", F.posexplode(F.split(F.trim("text"), r"[\x20\x09-\x0D]+")).alias("at", "word")).where("word <> ''")
-    order = Window.partitionBy("language").orderBy(F.xxhash64("chosen", "at"), "chosen", "at")
-    sample = words.withColumn("n", F.row_number().over(order)).where(F.col("n") <= SAMPLE_WORDS).orderBy("language", "n")
+    sample = _first_by_hash(words, SAMPLE_WORDS, "chosen", "at").orderBy("language", "n")
     return train([(r["word"], r["language"]) for r in sample.select("word", "language").collect()])
 
 
