@@ -24,8 +24,13 @@ IPV4 = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])"
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-CARD = r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![\d-])"
-NUMBER = rf"(?=[\d+(])(?:{IPV4}|{DATE}|{PHONE}|{SOCIAL}|{CARD})"
+OTHER = rf"(?:{IPV4}|{DATE}|{PHONE}|{SOCIAL})"
+#: Groups of digits, 13 or more in all, up to where another format begins. Card numbers are searched among them.
+CARD = rf"(?<![\d-])(?=\d(?:[ -]?\d){{12}})\d++(?!-(?!\d))(?:(?![ -]{OTHER})[ -]\d++(?!-(?!\d))){{0,200}}+"
+#: One unbroken number, or the groups printed on cards after a first digit that issuers use.
+USUAL_CARD = (r"\A[ -]?(?:\d{13,19}|(?=[3-6]|2[2-7])"
+              r"(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5}))\z")
+NUMBER = rf"(?=[\d+(])(?:{OTHER}|{CARD})"
 
 ROUNDS = 8
 #: Days from 1900-01-01 to 2099-12-31: 73,049 = 17 * 4,297.
@@ -101,6 +106,34 @@ def _card(found: Column, key: str) -> Column:
     return let(_digits(found), lambda digits: F.when(luhn_sum(digits) % 10 == 0, other(digits)).otherwise(found))
 
 
+def _cards(found: Column, key: str) -> Column:
+    """``found`` with other card numbers in place of those among its groups of digits.
+
+    A card number may stand beside an expiry date, a security code or any other number. Groups as
+    printed on cards are looked for first; without any, the longest start of ``found`` may be a card.
+    """
+    def search(groups: Column) -> Column:
+        def part(i: Column, n: Column) -> Column:
+            return F.array_join(F.slice(groups, i, n), "")
+
+        def step(state: Column, i: Column) -> Column:
+            sizes = F.filter(F.array(*map(F.lit, (1, 3, 4, 5))), lambda n: let(
+                part(i, n), lambda t: F.when(t.rlike(USUAL_CARD), luhn_sum(_digits(t)) % 10 == 0).otherwise(False)))
+            return F.when(i < state["next"], state).otherwise(let(F.get(sizes, F.lit(0)), lambda n: F.struct(
+                F.concat(state["text"], F.when(n.isNull(), part(i, F.lit(1))).otherwise(_card(part(i, n), key))).alias("text"),
+                (i + F.coalesce(n, F.lit(1))).alias("next"))))
+
+        start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda state: state["text"])
+
+    def whole(start: Column) -> Column:
+        return F.when(start == "", found).otherwise(F.concat(_card(start, key), F.substr(found, F.length(start) + 1)))
+
+    usual = let(F.regexp_extract_all(found, F.lit(r"[ -]?\d+"), F.lit(0)), search)
+    return let(usual, lambda text: F.when(text != found, text).otherwise(
+        let(F.regexp_extract(found, r"\A\d(?:[ -]?\d){12,18}(?!\d)", 0), whole)))
+
+
 def _phone(found: Column, key: str) -> Column:
     """Another number in the same country, with the first digit of the area kept so that it stays valid."""
     digits = _digits(found)
@@ -148,7 +181,7 @@ def _number(found: Column, key: str) -> Column:
     choice = F
     for pattern, permute in kinds.items():
         choice = choice.when(found.rlike(rf"\A(?:{pattern})\z"), permute(found, key))
-    return choice.otherwise(_card(found, key))
+    return choice.otherwise(_cards(found, key))
 
 
 #: What is replaced, in order: a quick test that rules out most texts, the pattern and the pseudonym of a match.
