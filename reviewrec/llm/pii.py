@@ -6,6 +6,10 @@ Feistel network within their format: a card number becomes another valid card
 number with the same spacing. E-mail addresses and credentials have no numeric
 format and become keyed digests. The same value gives the same pseudonym in
 every document, so records stay linked. Everything runs as Spark SQL functions.
+
+Dates are recognised as 1980-05-12, and with the day or month first as 12.05.1980,
+12/5/1980 or 12-05-1980; those with a month's name are not. Phone numbers are
+recognised with a country code after a plus sign, and without one if grouped 3-3-4.
 """
 
 from __future__ import annotations
@@ -23,8 +27,17 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IPV4 = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
 PHONE = r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\d-])"
+DAY, MONTH, YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:19|20)\d\d"
+DAY_FIRST = rf"(?<!\d)(?<!\d[./-])(?:{DAY}\.{MONTH}\.|{DAY}/{MONTH}/|{DAY}-{MONTH}-){YEAR}(?![\d/-]|\.\d)"
+MONTH_FIRST = rf"(?<!\d)(?<!\d[./-])(?:{MONTH}/{DAY}/|{MONTH}-{DAY}-){YEAR}(?![\d/-]|\.\d)"
+#: A further digit of a phone number, unless the groups of a card number begin there.
+DIGIT = r"(?:(?![ -]\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d{4}|\d{6}[ -]\d{4}))[ .-]?\d)"
+#: Country codes with numbers of one length come first, so that a number standing behind is not taken for a part.
+INTERNATIONAL = (rf"(?<![\d+])\+(?:(?:3[134]|4[18]|351)(?: ?\(0\))?{DIGIT}{{9}}|(?:[17]|44)(?: ?\(0\))?{DIGIT}{{10}}|4[57]{DIGIT}{{8}}"
+                 r"|(?:2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d)"
+                 rf"(?: ?\(\d{{1,5}}\){DIGIT}{{5,10}}| ?\d{{2,5}}/{DIGIT}{{5,9}}|{DIGIT}{{7,11}}))(?!\d|[/:,]\d)")
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
-OTHER = rf"(?:{IPV4}|{DATE}|{PHONE}|{SOCIAL})"
+OTHER = rf"(?:{IPV4}|{DATE}|{DAY_FIRST}|{MONTH_FIRST}|{PHONE}|{INTERNATIONAL}|{SOCIAL})"
 #: Groups of digits, 13 or more in all, up to where another format begins. Card numbers are searched among them.
 CARD = rf"(?<![\d-])(?=\d(?:[ -]?\d){{12}})\d++(?!-(?!\d))(?:(?![ -]{OTHER})[ -]\d++(?!-(?!\d))){{0,200}}+"
 #: One unbroken number, or the groups printed on cards after a first digit that issuers use.
@@ -149,12 +162,35 @@ def _address(found: Column, key: str) -> Column:
         ".", *[F.pmod(F.shiftright(other, shift), F.lit(256)).cast("string") for shift in (24, 16, 8, 0)]))
 
 
-def _date(found: Column, key: str) -> Column:
-    """Another day from 1900 to 2099; what is no day of the calendar stays."""
+def _international(found: Column, key: str) -> Column:
+    """Another number in the same country, with all but the last seven digits kept, however it is grouped."""
+    digits = _digits(found)
+    start = F.length(digits) - 7
+    return _with_digits(found, F.concat(F.substr(digits, F.lit(1), start), _permuted_digits(F.substr(digits, start + 1), key, "phone")))
+
+
+def _other_day(day: Column, key: str) -> Column:
+    """Another day from 1900 to 2099."""
     first = F.lit("1900-01-01").cast("date")
-    day = F.datediff(F.try_to_date(found, "yyyy-MM-dd"), first).cast("long")
-    other = permuted(day, tuple(F.lit(n).cast("long") for n in DATE_PARTS), key, "date")
-    return F.coalesce(F.date_format(F.date_add(first, other.cast("int")), "yyyy-MM-dd"), found)
+    other = permuted(F.datediff(day, first).cast("long"), tuple(F.lit(n).cast("long") for n in DATE_PARTS), key, "date")
+    return F.date_add(first, other.cast("int"))
+
+
+def _date(found: Column, key: str) -> Column:
+    """Another day; what is no day of the calendar stays."""
+    return F.coalesce(F.date_format(_other_day(F.try_to_date(found, "yyyy-MM-dd"), key), "yyyy-MM-dd"), found)
+
+
+def _date_by(short: str, long: str) -> Callable[[Column, str], Column]:
+    """Pseudonyms for dates in the order of ``short``; ``long`` is the same with leading zeros."""
+    def date(found: Column, key: str) -> Column:
+        def written(day: Column) -> Column:
+            text = F.when(F.length(found) == 10, F.date_format(day, long)).otherwise(F.date_format(day, short))
+            return F.coalesce(F.replace(text, F.lit("/"), F.regexp_extract(found, r"\D", 0)), found)
+
+        return let(_other_day(F.try_to_date(F.translate(found, ".-", "//"), short), key), written)
+
+    return date
 
 
 def _social(found: Column, key: str) -> Column:
@@ -177,7 +213,8 @@ def _credential(found: Column, key: str) -> Column:
 
 
 def _number(found: Column, key: str) -> Column:
-    kinds = {IPV4: _address, DATE: _date, PHONE: _phone, SOCIAL: _social}
+    kinds = {IPV4: _address, DATE: _date, DAY_FIRST: _date_by("d/M/yyyy", "dd/MM/yyyy"), MONTH_FIRST: _date_by("M/d/yyyy", "MM/dd/yyyy"),
+             PHONE: _phone, INTERNATIONAL: _international, SOCIAL: _social}
     choice = F
     for pattern, permute in kinds.items():
         choice = choice.when(found.rlike(rf"\A(?:{pattern})\z"), permute(found, key))
