@@ -18,8 +18,14 @@ from reviewrec.llm.queries import PSEUDONYM_KEY, byte_vocabulary
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined and note the predicted one for the others."""
-    found = language_id.with_language(docs, language_id.train_on(docs))
+    """Drop documents whose language cannot be determined and note the predicted one for the others.
+
+    Without labelled documents to learn from, every text with a letter stays, with its ``lang`` as it is.
+    """
+    net = language_id.train_on(docs)
+    if not net.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.with_language(docs, net)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

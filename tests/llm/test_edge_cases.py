@@ -72,6 +72,12 @@ def test_stages_keep_columns_and_clean_documents(spark, odd):
     assert tokens.where("not round_trip").isEmpty()
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "The valve leaks.", None), (2, None, None), (3, "12 !", None), (4, "Das Ventil tropft.", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [rows[0], rows[3]]
+
+
 def test_long_dotted_runs_around_addresses(spark):
     # Invented addresses beside runs that would overflow or stall a careless pattern.
     texts = ["...jo.doe@mail.example.com", "a." * 50_000, "x@" + "a." * 50_000 + "1", "x" * 100_000 + "@", "1 " * 50_000]
