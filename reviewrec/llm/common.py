@@ -39,9 +39,9 @@ def with_columns_from_arrow(
     made = {f.name.lower() for f in new}
     kept = [f for f in rows.schema.fields if f.name.lower() not in made]
     packed = rows.select(
-        F.struct(*[F.col(f"`{f.name}`") for f in kept]).alias("kept"),
+        F.struct(*[F.col(f"`{f.name}`") for f in kept]).alias("unread columns"),
         *[F.col(f"`{c}`").alias(f"in_{k}") for k, c in inputs.items()],
-    ) if kept else rows.select(F.struct(F.lit(0).alias("none")).alias("kept"),
+    ) if kept else rows.select(F.struct(F.lit(0).alias("none")).alias("unread columns"),
                                *[F.col(f"`{c}`").alias(f"in_{k}") for k, c in inputs.items()])
     arrow_types = {f.name: _arrow_type(f.dataType) for f in new}
 
@@ -49,11 +49,11 @@ def with_columns_from_arrow(
         for batch in slices(batches):
             out = fn({k: batch.column(f"in_{k}") for k in inputs})
             columns = [pa.array(out[name], type=kind) for name, kind in arrow_types.items()]
-            yield pa.RecordBatch.from_arrays([batch.column("kept"), *columns], ["kept", *arrow_types])
+            yield pa.RecordBatch.from_arrays([batch.column("unread columns"), *columns], ["unread columns", *arrow_types])
 
-    schema = T.StructType([T.StructField("kept", packed.schema["kept"].dataType), *new])
+    schema = T.StructType([T.StructField("unread columns", packed.schema["unread columns"].dataType), *new])
     result = packed.mapInArrow(run, schema)
-    return result.select(*[F.col("kept").getField(f.name).alias(f.name) for f in kept], *[f.name for f in new])
+    return result.select(*[F.col("unread columns").getField(f.name).alias(f.name) for f in kept], *[f.name for f in new])
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewrec.llm import bpe, chat, embedding_dedup, language_id, mixing, pii, simhash, token_counts, topk, training_order
+from reviewrec.llm import (
+    bpe,
+    chat,
+    embedding_dedup,
+    importance,
+    language_id,
+    mixing,
+    pii,
+    repetition,
+    simhash,
+    token_counts,
+    topk,
+    training_order,
+)
 from reviewrec.llm.common import shared_folder
 
 #: Pseudonyms depend on this key. Whoever publishes a corpus passes a secret one to ``pii`` instead.
@@ -97,3 +110,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     found = language_id.with_language(docs.select("doc_id", "text"), language_id.train_on(docs))
     return found.select("doc_id", language_id.held_out("doc_id").alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts that describe every document's text, and whether its quality is good enough."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repetition.with_quality(docs).drop("text")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth of them that a weighted draw takes."""
+    return importance.resample(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10, seed=2024)
