@@ -56,9 +56,12 @@ def als_estimator(rank: int, max_iter: int, reg_param: float, seed: int = 42, bl
 BLOCKS = 10
 
 
-def save_factor_model(model: ALSModel, users: DataFrame, items: DataFrame, path: str) -> None:
-    """Save the model with its id dictionaries, so its integer ids stay decodable."""
-    model.write().save(f"{path}/model")
+def save_factor_model(fit: FactorFit, users: DataFrame, items: DataFrame, path: str) -> None:
+    """Save the model with its id dictionaries, so its integer ids stay decodable, and with what it was fitted by."""
+    fit.model.write().save(f"{path}/model")
+    users.sparkSession.createDataFrame(
+        [(fit.rank, fit.max_iter, float(fit.reg_param), fit.blocks, fit.rmse)],
+        "rank int, max_iter int, reg_param double, blocks int, rmse double").write.parquet(f"{path}/parameters")
     users.write.parquet(f"{path}/user_index")
     items.write.parquet(f"{path}/item_index")
 

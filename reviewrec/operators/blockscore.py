@@ -1,13 +1,14 @@
 """Exact top-n unseen items per user, scored block by block.
 
-Users and items are cut into blocks of at most ``block_size`` rows. Each
-(user block, item block) pair meets in one task, together with the seen
-(user, item) pairs that fall in it: the task scores the block (for factor
-models, one matrix product), masks the seen pairs and keeps each user's
-best ``n`` items. A user
+Users and items are cut into blocks. Each (user block, item block) pair meets
+in one task, together with the seen (user, item) pairs that fall in it. Blocks
+are large, so that even with a million items a user's row is copied to a few
+tasks only; the task scores them in small tiles (for factor models, one matrix
+product each), masks the seen pairs and keeps each user's best ``n`` items
+from tile to tile. A user
 therefore sends at most ``n`` rows per item block to the final ranking,
 however many items they have already seen, and no task holds more than one
-block pair's scores. Ties are broken by item id, which follows product key
+tile's scores. Ties are broken by item id, which follows product key
 order, so the result is the exact order (score descending, key ascending).
 """
 
@@ -30,6 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Tasks of one scoring pass; each takes several block pairs when there are more.
 MOST_TASKS = 10_000
+# Most users and items that meet in one task, and the side of the tiles it scores them in.
+USER_BLOCK, ITEM_BLOCK, TILE = 65_536, 131_072, 2_048
 
 _OUT = "user_idx int, item_idx int, raw_prediction double"
 
@@ -41,53 +44,74 @@ def dot_scores(users: pd.DataFrame, items: pd.DataFrame) -> np.ndarray:
     return u @ i.T
 
 
-def _best_unseen(left: pd.DataFrame, right: pd.DataFrame, score_block) -> pd.DataFrame:
-    users = left[left["kind"] == "u"]
-    if users.empty or right.empty:
-        return pd.DataFrame({"user_idx": [], "item_idx": [], "raw_prediction": []})
+def _best_unseen(left: pd.DataFrame, right: pd.DataFrame, score_block, tile: int) -> pd.DataFrame:
+    users = left[left["kind"] == "u"].sort_values("n", kind="stable")
     right = right.sort_values("item_idx", kind="stable")
-    uid = users["user_idx"].to_numpy()
-    iid = right["item_idx"].to_numpy()
-    scores = np.asarray(score_block(users, right), dtype=np.float64)
     seen = left[left["kind"] == "s"]
-    if not seen.empty:
-        rows = pd.Index(uid).get_indexer(seen["user_idx"].to_numpy())
-        cols = pd.Index(iid).get_indexer(seen["item_idx"].to_numpy())
-        hit = (rows >= 0) & (cols >= 0)
-        scores[rows[hit], cols[hit]] = -np.inf
-    order = np.argsort(-scores, axis=1, kind="stable")
-    keep = np.minimum(users["n"].to_numpy().astype(np.int64), len(iid))
-    out_u, out_i, out_s = [], [], []
-    for r in range(len(uid)):
-        top = order[r, : keep[r]]
-        top = top[np.isfinite(scores[r, top])]
-        out_u.append(np.full(len(top), uid[r]))
-        out_i.append(iid[top])
-        out_s.append(scores[r, top])
+    uid, iid = pd.Index(users["user_idx"]), pd.Index(right["item_idx"])
+    rows, cols = uid.get_indexer(seen["user_idx"]), iid.get_indexer(seen["item_idx"])
+    hit = (rows >= 0) & (cols >= 0)
+    rows, cols = rows[hit], cols[hit]
+    found = [
+        _best_of_tiles(users.iloc[at:at + tile], right, rows[here] - at, cols[here], score_block, tile)
+        for at in range(0, len(users), tile) for here in [(rows >= at) & (rows < at + tile)]
+    ]
+    return pd.concat(found) if found else pd.DataFrame({"user_idx": [], "item_idx": [], "raw_prediction": []})
+
+
+def _best_of_tiles(users: pd.DataFrame, items: pd.DataFrame, seen_row, seen_col, score_block, tile: int) -> pd.DataFrame:
+    """The best unseen items of one tile of users, items taken tile by tile in id order."""
+    n = users["n"].to_numpy().astype(np.int64)
+    row, col, score = (np.empty(0, dtype=t) for t in (np.int64, np.int64, np.float64))
+    least = np.full(len(users), -np.inf)  # A later item must beat a user's n-th best so far: on a tie the lower id stays.
+    for at in range(0, len(items), tile):
+        block = np.asarray(score_block(users, items.iloc[at:at + tile]), dtype=np.float64)
+        here = (seen_col >= at) & (seen_col < at + tile)
+        block[seen_row[here], seen_col[here] - at] = -np.inf
+        most = min(max(int(n.max()), 1), block.shape[1])
+        bar = np.partition(block, block.shape[1] - most, axis=1)[:, block.shape[1] - most]
+        r, c = np.nonzero((block > least[:, None]) & (block >= bar[:, None]))
+        row, col, score = np.concatenate([row, r]), np.concatenate([col, c + at]), np.concatenate([score, block[r, c]])
+        order = np.lexsort((col, -score, row))
+        row, col, score = row[order], col[order], score[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        keep = place < n[row]
+        last = place == n[row] - 1
+        least[row[last]] = score[last]
+        row, col, score = row[keep], col[keep], score[keep]
     return pd.DataFrame({
-        "user_idx": np.concatenate(out_u).astype(np.int32),
-        "item_idx": np.concatenate(out_i).astype(np.int32),
-        "raw_prediction": np.concatenate(out_s),
+        "user_idx": users["user_idx"].to_numpy()[row].astype(np.int32),
+        "item_idx": items["item_idx"].to_numpy()[col].astype(np.int32),
+        "raw_prediction": score,
     })
 
 
+def _blocks(users: int, items: int, user_block: int, item_block: int, parallelism: int) -> tuple[int, int]:
+    """How many user and item blocks to cut: as few as their sizes allow, but enough users' blocks to keep all cores busy."""
+    item_blocks = math.ceil(items / item_block)
+    busy = min(math.ceil(2 * parallelism / item_blocks), math.ceil(users / 256))
+    return max(math.ceil(users / user_block), busy), item_blocks
+
+
 def top_unseen_by(
     users: DataFrame, items: DataFrame, wants: DataFrame, seen: DataFrame, score_block=dot_scores,
-    block_size: int = 2048,
+    user_block: int = USER_BLOCK, item_block: int = ITEM_BLOCK, tile: int = TILE,
 ) -> DataFrame:
     """(user_idx, item_idx, raw_prediction): each wanted user's best ``n`` unseen items.
 
     ``users``: user_idx plus whatever ``score_block`` reads for a user;
     ``items``: item_idx plus whatever it reads for an item; ``wants``:
     (user_idx, n); ``seen``: (user_idx, item_idx). ``score_block(users,
-    items)`` gets one block of each as pandas frames (items in id order) and
-    returns the users x items score matrix.
+    items)`` gets one tile of each as pandas frames (items in id order) and
+    returns the users x items score matrix. Each user's row is copied once for
+    every ``item_block`` items and each item's once for every ``user_block`` users;
+    with fewer users than fill the cluster, their blocks are smaller.
     """
     users = users.join(wants, "user_idx")
     n_users, n_items = users.count(), items.count()
     if n_users == 0 or n_items == 0:
         return wants.sparkSession.createDataFrame([], _OUT)
-    ub, ib = math.ceil(n_users / block_size), math.ceil(n_items / block_size)
+    ub, ib = _blocks(n_users, n_items, user_block, item_block, wants.sparkSession.sparkContext.defaultParallelism)
 
     def ublock(c):
         return F.pmod(F.col(c), F.lit(ub)).cast("int")
@@ -114,16 +138,17 @@ def top_unseen_by(
     tasks = min(2 * ub * ib, MOST_TASKS)
     left = user_rows.unionByName(seen_rows).repartition(tasks, "ublock", "iblock").groupBy("ublock", "iblock")
     right = item_rows.repartition(tasks, "ublock", "iblock").groupBy("ublock", "iblock")
-    return left.cogroup(right).applyInPandas(partial(_best_unseen, score_block=score_block), _OUT)
+    return left.cogroup(right).applyInPandas(partial(_best_unseen, score_block=score_block, tile=tile), _OUT)
 
 
 def top_unseen(
-    user_factors: DataFrame, item_factors: DataFrame, wants: DataFrame, seen: DataFrame, block_size: int = 2048
+    user_factors: DataFrame, item_factors: DataFrame, wants: DataFrame, seen: DataFrame, **sizes: int
 ) -> DataFrame:
     """Best ``n`` unseen items per wanted user from ALS factors ((id, features) frames).
 
-    Users without factors get nothing; items without factors are never served.
+    Users without factors get nothing; items without factors are never served. ``sizes`` are
+    the block and tile sizes of ``top_unseen_by``.
     """
     users = user_factors.select(F.col("id").alias("user_idx"), "features")
     items = item_factors.select(F.col("id").alias("item_idx"), "features")
-    return top_unseen_by(users, items, wants, seen, dot_scores, block_size)
+    return top_unseen_by(users, items, wants, seen, dot_scores, **sizes)

@@ -75,12 +75,17 @@ def filter_sparse(df: DataFrame, min_user: int = 3, min_item: int = 3) -> DataFr
 
 def matrix_stats(staged: DataFrame) -> DataFrame:
     """Users, products, cells (users x products), distinct filled pairs,
-    density and sparsity; density and sparsity are null with no cells."""
-    sizes = staged.agg(
-        F.count_distinct("user_id").alias("num_users"),
-        F.count_distinct("parent_asin").alias("num_products"),
-        F.count_distinct("user_id", "parent_asin").alias("filled_pairs"),
-    )
+    density and sparsity; density and sparsity are null with no cells.
+
+    Pairs are made distinct once and summed up by user; products are counted beside them.
+    """
+    pairs = staged.select("user_id", "parent_asin").distinct().groupBy("user_id").agg(F.count("*").alias("pairs"))
+    products = staged.select("parent_asin").distinct()
+    none = F.lit(0).cast("long")
+    parts = pairs.select(F.lit(1).alias("users"), none.alias("products"), "pairs").unionByName(
+        products.select(F.lit(0).alias("users"), F.lit(1).alias("products"), none.alias("pairs")))
+    sizes = parts.agg(*[F.coalesce(F.sum(c), none).alias(name) for c, name in (
+        ("users", "num_users"), ("products", "num_products"), ("pairs", "filled_pairs"))])
     cells = F.col("num_users") * F.col("num_products")
     density = F.when(cells > 0, F.col("filled_pairs") / cells.cast("double"))
     return sizes.select(

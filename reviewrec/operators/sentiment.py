@@ -34,6 +34,7 @@ class SentimentFit:
     auc: float
     train_rows: int
     test_rows: int
+    partitions: int = TRAIN_PARTITIONS
 
 
 def label_sentiment(df: DataFrame, positive_min: float = 4.0) -> DataFrame:
@@ -134,4 +135,5 @@ def fit_sentiment(
     scored_test = score_sentiment(model, test)
     test_rows = test.count()
     auc = area_under_roc(scored_test) if test_rows else float("nan")
-    return SentimentFit(model=model, auc=auc, train_rows=int(sizes["n"]), test_rows=int(test_rows))
+    return SentimentFit(model=model, auc=auc, train_rows=int(sizes["n"]), test_rows=int(test_rows),
+                        partitions=train_partitions)

@@ -2,8 +2,13 @@
 
 Several jobs need the same staged table, sentiment model, id index and
 factor model. A ``Run`` builds each once per session and data directory and
-keeps the reused tables persisted (memory, spilling to disk), so a session
-that runs many jobs fits each model once.
+keeps the reused tables, so a session that runs many jobs fits each model
+once. Review text is written once, cleaned; what later jobs carry forward are
+keys, stars and scores.
+
+Two settings of the session size the model fits, and hold for all jobs of a
+run: ``spark.reviewrec.factorBlocks`` and ``spark.reviewrec.sentimentPartitions``.
+Results depend on them, so they never follow the cluster by themselves.
 """
 
 from __future__ import annotations
@@ -19,9 +24,12 @@ from reviewrec.operators import als as als_ops
 from reviewrec.operators.index import apply_index, build_id_index
 from reviewrec.operators.prepare import load_reviews
 from reviewrec.operators.recommend import product_display
-from reviewrec.operators.sentiment import fit_sentiment, fit_text_features, score_sentiment, sentiment_inputs
+from reviewrec.operators.sentiment import TRAIN_PARTITIONS, fit_sentiment, fit_text_features, score_sentiment, sentiment_inputs
 from reviewrec.plans.workspace import new_run_folder, shared_folder
-from reviewrec.sources.tables import STAGED_FILES, read_products, read_requests, read_reviews, stage_parquet
+from reviewrec.sources.tables import balanced, read_products, read_requests, read_reviews, stage_parquet
+
+FACTOR_BLOCKS = "spark.reviewrec.factorBlocks"
+SENTIMENT_PARTITIONS = "spark.reviewrec.sentimentPartitions"
 
 _RUNS: dict[tuple[str, int, str], "Run"] = {}
 
@@ -52,7 +60,7 @@ class Run:
 
         Each job scans only the columns it needs from it.
         """
-        rows = load_reviews(self.raw_reviews, self.raw_products).repartition(STAGED_FILES, "review_id")
+        rows = balanced(load_reviews(self.raw_reviews, self.raw_products), "review_id")
         return stage_parquet(rows, new_run_folder(self.spark, "staged_reviews"))
 
     @cached_property
@@ -63,8 +71,8 @@ class Run:
 
     @cached_property
     def sentiment_rows(self) -> DataFrame:
-        """Staged rows with cleaned_text and sentiment_label, cleaned once."""
-        return sentiment_inputs(self.staged).persist(StorageLevel.MEMORY_AND_DISK)
+        """Staged rows with cleaned_text in place of text and with sentiment_label, cleaned and written once."""
+        return stage_parquet(sentiment_inputs(self.staged).drop("text"), new_run_folder(self.spark, "cleaned_reviews"))
 
     @cached_property
     def text_features(self):
@@ -73,13 +81,18 @@ class Run:
 
     @cached_property
     def sentiment(self):
-        return fit_sentiment(self.sentiment_rows, features=self.text_features)
+        partitions = int(self.spark.conf.get(SENTIMENT_PARTITIONS, str(TRAIN_PARTITIONS)))
+        return fit_sentiment(self.sentiment_rows, features=self.text_features, train_partitions=partitions)
+
+    @property
+    def scored_texts(self) -> DataFrame:
+        """Every staged row with cleaned_text, sentiment_label and the learned score."""
+        return score_sentiment(self.sentiment.model, self.sentiment_rows)
 
     @cached_property
     def scored(self) -> DataFrame:
-        """Every staged row with cleaned_text, sentiment_label and the learned score."""
-        rows = score_sentiment(self.sentiment.model, self.sentiment_rows)
-        return rows.persist(StorageLevel.MEMORY_AND_DISK)
+        """Every staged row with its learned score, without its text; written once."""
+        return stage_parquet(self.scored_texts.drop("cleaned_text"), new_run_folder(self.spark, "scored_reviews"))
 
     @property
     def blended(self) -> DataFrame:
@@ -100,31 +113,34 @@ class Run:
             F.col("enhanced_rating").alias("rating"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
 
+    @property
+    def factor_blocks(self) -> int:
+        return int(self.spark.conf.get(FACTOR_BLOCKS, str(als_ops.BLOCKS)))
+
     @cached_property
     def factors(self) -> als_ops.FactorFit:
         """ALS on the live one-point grid."""
-        return als_ops.fit_factors(self.triples, als_ops.LIVE_GRID)
+        return als_ops.fit_factors(self.triples, als_ops.LIVE_GRID, blocks=self.factor_blocks)
 
     @cached_property
     def tuned_factors(self) -> als_ops.FactorFit:
         """ALS tuned over the eight-point grid."""
-        return als_ops.fit_factors(self.triples, als_ops.FULL_GRID)
+        return als_ops.fit_factors(self.triples, als_ops.FULL_GRID, blocks=self.factor_blocks)
 
     @cached_property
     def display(self) -> DataFrame:
         """Per product: display title and the learned score of one fixed review."""
         return product_display(self.scored).persist(StorageLevel.MEMORY_AND_DISK)
 
-
     def release(self) -> None:
-        """Unpersist every table this run has cached and forget its fits."""
-        for name in ("sentiment_rows", "scored", "triples", "display"):
+        """Unpersist every table this run has cached and forget its fits and readers, so that new files are seen."""
+        for name in ("triples", "display"):
             if name in self.__dict__:
                 self.__dict__.pop(name).unpersist()
-        if "index" in self.__dict__:
-            for df in self.__dict__.pop("index"):
-                df.unpersist()
-        for name in ("staged", "text_features", "sentiment", "factors", "tuned_factors"):
+        for df in self.__dict__.pop("index", ()):
+            df.unpersist()
+        for name in ("raw_reviews", "raw_products", "requests", "staged", "sentiment_rows", "scored", "text_features",
+                     "sentiment", "factors", "tuned_factors"):
             self.__dict__.pop(name, None)
 
 

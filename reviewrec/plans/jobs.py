@@ -152,7 +152,7 @@ def sentiment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     spark.createDataFrame(
         [(fit.auc, fit.train_rows, fit.test_rows)], "auc double, train_rows bigint, test_rows bigint"
     ).write.parquet(new_run_folder(spark, "sentiment_metrics"))
-    return run.scored.select(
+    return run.scored_texts.select(
         "review_id", "user_id", "parent_asin", "rating", "title", "cleaned_text", "sentiment_label", "sentiment_score"
     )
 
@@ -203,7 +203,7 @@ def als_training(spark: SparkSession, data_dir: str, model_folder: str | None =
     run = run_for(spark, data_dir)
     fit = run.factors
     users, items = run.index
-    als_ops.save_factor_model(fit.model, users, items, model_folder or new_run_folder(spark, "factor_model"))
+    als_ops.save_factor_model(fit, users, items, model_folder or new_run_folder(spark, "factor_model"))
     log.info("ALS rank %d: test RMSE %s over %d rows (training mean: %s)", fit.rank, fit.rmse, fit.scored_rows, fit.mean_rmse)
     row = ("ALS", users.count(), items.count(), fit.rank, fit.max_iter, float(fit.reg_param), fit.rmse, fit.scored_rows)
     return spark.createDataFrame(
@@ -318,7 +318,7 @@ def publish_run(spark: SparkSession, data_dir: str, base: str | None = None) ->
     rows["staged_reviews"] = stage_parquet(run.staged, path["staged_reviews"]).count()
     rows["quarantined_reviews"] = stage_parquet(prep.rejected_reviews(run.raw_reviews), path["quarantined_reviews"]).count()
     run.sentiment.model.save(path["sentiment_model"])
-    als_ops.save_factor_model(run.factors.model, *run.index, path["factor_model"])
+    als_ops.save_factor_model(run.factors, *run.index, path["factor_model"])
     recs = _served_once(spark, data_dir)
     if write_recommendations_csv(recs, path["recommendations"]):
         rows["recommendations"] = read_recommendations_csv(spark, path["recommendations"]).count()

@@ -36,10 +36,6 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REQUEST_SCHEMA).parquet(table_path(data_dir, REQUESTS))
 
 
-# Files of a staged table. Spark packs small ones together and splits large ones when it reads them.
-STAGED_FILES = 32
-
-
 def stage_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
@@ -48,3 +44,12 @@ def stage_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> Data
     """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def balanced(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt by ``key`` to as many tasks as its measured size asks for, however much that is.
+
+    Adaptive execution merges small parts and splits large ones around
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, a single heavy key included.
+    """
+    return df.hint("rebalance", key)

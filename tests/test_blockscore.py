@@ -6,11 +6,11 @@ import random
 import numpy as np
 import pytest
 
-from reviewrec.operators.blockscore import top_unseen
+from reviewrec.operators.blockscore import ITEM_BLOCK, USER_BLOCK, _blocks, top_unseen
 
 
-@pytest.mark.parametrize("block_size", [3, 1024])
-def test_best_unseen_matches_brute_force(spark, block_size):
+@pytest.mark.parametrize("sizes", [{"user_block": 3, "item_block": 3}, {"item_block": 17, "tile": 4}, {}])
+def test_best_unseen_matches_brute_force(spark, sizes):
     rng = random.Random(5)
     n_users, n_items, rank = 9, 40, 4
     uf = {u: [rng.random() for _ in range(rank)] for u in range(n_users)}
@@ -25,7 +25,7 @@ def test_best_unseen_matches_brute_force(spark, block_size):
     wants_df = spark.createDataFrame(list(wants.items()), "user_idx int, n int")
     seen_df = spark.createDataFrame([(u, i) for u, s in seen.items() for i in s], "user_idx int, item_idx int")
     got = {}
-    for r in top_unseen(users_df, items_df, wants_df, seen_df, block_size=block_size).collect():
+    for r in top_unseen(users_df, items_df, wants_df, seen_df, **sizes).collect():
         got.setdefault(r.user_idx, []).append((-r.raw_prediction, r.item_idx))
     for u, n in wants.items():
         u_vec = np.array(uf[u], dtype=np.float32)
@@ -35,3 +35,9 @@ def test_best_unseen_matches_brute_force(spark, block_size):
         assert all(abs(a - b) < 1e-5 for (a, _), (b, _) in zip(best, scored))
         assert not {i for _, i in got.get(u, [])} & seen[u]
     assert 5 not in got
+
+
+def test_copies_stay_few_for_a_million_products():
+    for users in (4_000, 10**6, 10**9):
+        user_blocks, item_blocks = _blocks(users, 10**6, USER_BLOCK, ITEM_BLOCK, parallelism=4_000)
+        assert item_blocks == 8 and user_blocks <= max(1_000, users / USER_BLOCK + 1)

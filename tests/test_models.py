@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from reviewrec.operators.als import predict_ratings, split_triples
 from reviewrec.plans import jobs
-from reviewrec.plans.context import run_for
+from reviewrec.plans.context import Run, run_for
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,7 @@ def test_sentiment_beats_auc_floor_and_orders_stars(run):
 def test_scores_are_probabilities_equal_for_equal_text(run):
     bad = run.scored.where((F.col("sentiment_score") < 0) | (F.col("sentiment_score") > 1)).count()
     assert bad == 0
-    spread = run.scored.groupBy("cleaned_text").agg(F.countDistinct("sentiment_score").alias("k"))
+    spread = run.scored_texts.groupBy("cleaned_text").agg(F.countDistinct("sentiment_score").alias("k"))
     assert spread.where("k > 1").count() == 0
 
 
@@ -71,7 +71,7 @@ def test_model_round_trips_with_its_index(spark, run):
 
     users, items = run.index
     path = tempfile.mkdtemp(prefix="factors-") + "/m"
-    save_factor_model(run.factors.model, users, items, path)
+    save_factor_model(run.factors, users, items, path)
     model, u2, i2 = load_factor_model(spark, path)
     assert model.rank == run.factors.rank
     assert u2.count() == users.count() and i2.exceptAll(items).count() == 0
@@ -85,7 +85,7 @@ def test_block_scorer_equals_brute_force(spark, run):
     seen = run.triples.select(F.col("user").alias("user_idx"), F.col("item").alias("item_idx")).distinct()
     wants = model.userFactors.select(F.col("id").alias("user_idx")).orderBy("user_idx").limit(40).withColumn("n", F.lit(7))
     got = {}
-    for r in top_unseen(model.userFactors, model.itemFactors, wants, seen, block_size=16).collect():
+    for r in top_unseen(model.userFactors, model.itemFactors, wants, seen, user_block=16, item_block=16).collect():
         got.setdefault(r.user_idx, []).append((r.item_idx, r.raw_prediction))
     uf = {r.id: np.array(r.features, dtype=np.float32) for r in model.userFactors.collect()}
     itf = {r.id: np.array(r.features, dtype=np.float32) for r in model.itemFactors.collect()}
@@ -117,3 +117,46 @@ def test_tf_idf_weights_follow_the_formula(spark, sf001, run):
     for r in rows.select("bucket", "idf").distinct().collect():
         assert abs(r.idf - math.log((m + 1) / (doc_freq.get(r.bucket, 0) + 1))) < 1e-9
     assert rows.where(F.abs(F.col("weight") - F.col("count") * F.col("idf")) > 1e-12).count() == 0
+
+
+def test_reported_fit_is_the_fitted_one(spark, sf001, run, tmp_path):
+    fit, (users, items) = run.factors, run.index
+    row = jobs.als_training(spark, sf001, str(tmp_path / "model")).first()
+    about = jobs.model_info(spark, sf001).first()
+    test = predict_ratings(fit.model, split_triples(run.triples)[1]).collect()
+    rmse = (sum((r.prediction - r.rating) ** 2 for r in test) / len(test)) ** 0.5
+    assert row.scored_rows == len(test) and abs(row.rmse - rmse) < 1e-9 and abs(about.rmse - rmse) < 1e-9
+    for r in (row, about):
+        assert (r.model_type, r["rank"], r.max_iter, r.reg_param) == ("ALS", 5, 30, 0.2)
+        assert (r.num_users, r.num_products) == (users.count(), items.count())
+    assert about.model_trained
+    assert spark.read.parquet(str(tmp_path / "model/parameters")).first().blocks == fit.blocks
+
+
+def test_shown_recommendations_match_the_factors(spark, sf001, run):
+    users, items = run.index
+    shown = jobs.show_recommendations(spark, sf001).collect()
+    sampled = {r.user_id: r["rank"] for r in jobs.sample_users(spark, sf001).collect()}
+    assert {r.user_id for r in shown} == set(sampled)
+    factors = {r.id: np.array(r.features, dtype=np.float32) for r in run.factors.model.itemFactors.collect()}
+    names = {r.item_idx: r.parent_asin for r in items.collect()}
+    for user in sampled:
+        idx = users.where(F.col("user_id") == user).first().user_idx
+        own = np.array(run.factors.model.userFactors.where(F.col("id") == idx).first().features, dtype=np.float32)
+        seen = {r.parent_asin for r in run.staged.where(F.col("user_id") == user).collect()}
+        best = sorted((-float(own @ f), names[i]) for i, f in factors.items() if names[i] not in seen)[:5]
+        mine = sorted((r for r in shown if r.user_id == user), key=lambda r: r["rank"])
+        assert [r["rank"] for r in mine] == [1, 2, 3, 4, 5]
+        assert np.allclose([r.predicted_rating for r in mine], [min(5, max(1, -s)) for s, _ in best], atol=1e-4)
+
+
+def test_fits_are_sized_by_session_settings(spark, odd):
+    run = Run(spark, odd)
+    spark.conf.set("spark.reviewrec.factorBlocks", "3")
+    spark.conf.set("spark.reviewrec.sentimentPartitions", "2")
+    try:
+        assert run.factors.blocks == 3 and run.sentiment.partitions == 2
+    finally:
+        spark.conf.unset("spark.reviewrec.factorBlocks")
+        spark.conf.unset("spark.reviewrec.sentimentPartitions")
+    run.release()

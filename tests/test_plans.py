@@ -58,7 +58,7 @@ def test_block_pairs_are_scored_in_several_tasks(spark):
     users, items = (spark.range(100).selectExpr("cast(id as int) id", "array(cast(id as float), 1f) features") for _ in "ui")
     wants = spark.range(100).selectExpr("cast(id as int) user_idx", "2 n")
     seen = spark.createDataFrame([], "user_idx int, item_idx int")
-    scored = top_unseen(users, items, wants, seen, block_size=25)
+    scored = top_unseen(users, items, wants, seen, user_block=25, item_block=25)
     assert scored.select(F.spark_partition_id()).distinct().count() > 1
 
 

@@ -76,7 +76,7 @@ def test_streamed_scores_equal_batch_scores(spark, odd):
     streamed = stream_jobs.streaming_sentiment_scoring(spark, odd)
     raw = spark.read.schema(REVIEW_SCHEMA).parquet(f"{odd}/user_reviews.parquet")
     assert streamed.count() == raw.where(is_valid_review()).count()
-    batch = run_for(spark, odd).scored.select("cleaned_text", F.col("sentiment_score").alias("batch_score")).distinct()
+    batch = run_for(spark, odd).scored_texts.select("cleaned_text", F.col("sentiment_score").alias("batch_score")).distinct()
     joined = streamed.join(batch, "cleaned_text")
     assert joined.where(F.abs(F.col("sentiment_score") - F.col("batch_score")) > 1e-12).count() == 0
     assert joined.select("review_id", "ingested_at").distinct().count() == streamed.select("review_id", "ingested_at").distinct().count()
