@@ -3,12 +3,13 @@ tables and on the small table copy with nulls, repeats and repeated keys."""
 
 import pytest
 
-from reviewrec.plans import jobs
+from reviewrec.plans import discovery, jobs
 from reviewrec.plans.result_sql import result_sql, result_sql_names
 from reviewrec.streaming import jobs as stream_jobs
 from tests.compare import compare, duck
 
-BATCH = [n for n in result_sql_names() if hasattr(jobs, n)]
+JOBS = {n: getattr(module, n) for module in (jobs, discovery) for n in result_sql_names() if hasattr(module, n)}
+BATCH = sorted(JOBS)
 STREAM = [n for n in result_sql_names() if hasattr(stream_jobs, n)]
 
 
@@ -20,7 +21,7 @@ def test_every_statement_has_a_job():
 @pytest.mark.parametrize("name", BATCH)
 def test_batch_job_matches_statement(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
-    assert compare(getattr(jobs, name)(spark, data_dir), duck(data_dir), result_sql(name)) is None
+    assert compare(JOBS[name](spark, data_dir), duck(data_dir), result_sql(name)) is None
 
 
 @pytest.mark.parametrize("name", STREAM)
