@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 #: Lengths stop at what mail allows, so that no run of characters is read again and again.
 EMAIL = r"(?<![\w\p{L}])[\w\p{L}][\w\p{L}.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,126}[A-Za-z]{2,63}"
+CREDENTIAL_NAME = r"\b(?i:password|passwd|secret|token|api_?key)\s*"
+#: Behind a colon, a word without a digit is taken for prose.
 CREDENTIAL = (r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
-              r"|\b(?i:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?[0-9A-Za-z+/_-]{8,}+[\"']?")
+              rf"|{CREDENTIAL_NAME}(?:=\s*[\"']?|:\s*[\"']?(?=[A-Za-z+/_-]*+\d))[0-9A-Za-z+/_-]{{8,}}+[\"']?")
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 IPV4 = rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)"
 DATE = r"(?<![\d-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\d-])"
@@ -39,7 +41,7 @@ INTERNATIONAL = (rf"(?<![\d+])\+(?:(?:3[134]|4[18]|351)(?: ?\(0\))?{DIGIT}{{9}}|
 SOCIAL = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])"
 OTHER = rf"(?:{IPV4}|{DATE}|{DAY_FIRST}|{MONTH_FIRST}|{PHONE}|{INTERNATIONAL}|{SOCIAL})"
 #: Groups of digits, 13 or more in all, up to where another format begins. Card numbers are searched among them.
-CARD = rf"(?<![\d-])(?=\d(?:[ -]?\d){{12}})\d++(?!-(?!\d))(?:(?![ -]{OTHER})[ -]\d++(?!-(?!\d))){{0,200}}+"
+CARD = rf"(?<![\d-])(?=\d(?:[ -]?\d){{12}})\d++(?!-(?!\d))(?:(?![ -]{OTHER})[ -]\d++(?!-(?!\d)))*+"
 #: One unbroken number, or the groups printed on cards after a first digit that issuers use.
 USUAL_CARD = (r"\A[ -]?(?:\d{13,19}|(?=[3-6]|2[2-7])"
               r"(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?:\1\d{3})?|\d{4}([ -])\d{6}\2\d{4,5}))\z")
@@ -126,18 +128,29 @@ def _cards(found: Column, key: str) -> Column:
     printed on cards are looked for first; without any, the longest start of ``found`` may be a card.
     """
     def search(groups: Column) -> Column:
-        def part(i: Column, n: Column) -> Column:
-            return F.array_join(F.slice(groups, i, n), "")
+        def part(start: Column, n: Column) -> Column:
+            return F.array_join(F.slice(groups, start, n), "")
 
-        def step(state: Column, i: Column) -> Column:
-            sizes = F.filter(F.array(*map(F.lit, (1, 3, 4, 5))), lambda n: let(
-                part(i, n), lambda t: F.when(t.rlike(USUAL_CARD), luhn_sum(_digits(t)) % 10 == 0).otherwise(False)))
-            return F.when(i < state["next"], state).otherwise(let(F.get(sizes, F.lit(0)), lambda n: F.struct(
-                F.concat(state["text"], F.when(n.isNull(), part(i, F.lit(1))).otherwise(_card(part(i, n), key))).alias("text"),
-                (i + F.coalesce(n, F.lit(1))).alias("next"))))
+        def groups_of_card(i: Column) -> Column:
+            return F.get(F.filter(F.array(*map(F.lit, (1, 3, 4, 5))), lambda n: let(
+                part(i, n), lambda t: F.when(t.rlike(USUAL_CARD), luhn_sum(_digits(t)) % 10 == 0).otherwise(False))), F.lit(0))
 
-        start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
-        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda state: state["text"])
+        def choose(cards: Column, card: Column) -> Column:
+            after = F.coalesce(F.get(cards, F.size(cards) - 1)["next"], F.lit(1))
+            return F.when(card["start"] >= after, F.concat(cards, F.array(card))).otherwise(cards)
+
+        def rebuilt(cards: Column) -> Column:
+            def piece(k: Column) -> Column:
+                before, card = F.coalesce(F.get(cards, k - 1)["next"], F.lit(1)), F.get(cards, k)
+                gap = part(before, F.coalesce(card["start"], F.size(groups) + 1) - before)
+                return F.when(card.isNull(), gap).otherwise(F.concat(gap, _card(part(card["start"], card["next"] - card["start"]), key)))
+
+            return F.array_join(F.transform(F.sequence(F.lit(0), F.size(cards)), piece), "")
+
+        # Every place where a card may begin is found first; of those that overlap, the first counts.
+        found_at = F.transform(F.sequence(F.lit(1), F.size(groups)), lambda i: F.struct(i.alias("start"), (i + groups_of_card(i)).alias("next")))
+        none = F.array().cast("array<struct<start:int,next:int>>")
+        return F.aggregate(F.filter(found_at, lambda c: c["next"].isNotNull()), none, choose, rebuilt)
 
     def whole(start: Column) -> Column:
         return F.when(start == "", found).otherwise(F.concat(_card(start, key), F.substr(found, F.length(start) + 1)))
@@ -147,13 +160,6 @@ def _cards(found: Column, key: str) -> Column:
         let(F.regexp_extract(found, r"\A\d(?:[ -]?\d){12,18}(?!\d)", 0), whole)))
 
 
-def _phone(found: Column, key: str) -> Column:
-    """Another number in the same country, with the first digit of the area kept so that it stays valid."""
-    digits = _digits(found)
-    start = F.length(digits) - 9
-    return _with_digits(found, F.concat(F.substr(digits, F.lit(1), start), _permuted_digits(F.substr(digits, start + 1), key, "phone")))
-
-
 def _address(found: Column, key: str) -> Column:
     octets = F.transform(F.split(found, r"\."), lambda o: o.cast("long"))
     value = F.aggregate(octets, F.lit(0).cast("long"), lambda total, o: total * 256 + o)
@@ -162,8 +168,8 @@ def _address(found: Column, key: str) -> Column:
         ".", *[F.pmod(F.shiftright(other, shift), F.lit(256)).cast("string") for shift in (24, 16, 8, 0)]))
 
 
-def _international(found: Column, key: str) -> Column:
-    """Another number in the same country, with all but the last seven digits kept, however it is grouped."""
+def _phone(found: Column, key: str) -> Column:
+    """Another number of the same country and area: the last seven digits are permuted, however the number is written."""
     digits = _digits(found)
     start = F.length(digits) - 7
     return _with_digits(found, F.concat(F.substr(digits, F.lit(1), start), _permuted_digits(F.substr(digits, start + 1), key, "phone")))
@@ -194,27 +200,40 @@ def _date_by(short: str, long: str) -> Callable[[Column, str], Column]:
 
 
 def _social(found: Column, key: str) -> Column:
-    """Another number of an area that is never issued, so that it belongs to nobody."""
-    digits = _digits(found)
-    return _with_digits(found, F.concat(F.lit("9"), _permuted_digits(F.substr(digits, F.lit(2)), key, "social")))
+    """Another number of the same form. Only numbers that can be issued are counted through, so each has its own pseudonym."""
+    def part(start: int, size: int) -> Column:
+        return F.substring(found, start, size).cast("long")
+
+    def written(other: Column) -> Column:
+        area = F.floor(other / (99 * 9_999)) + 1
+        return F.concat_ws("-", F.lpad((area + (area >= 666).cast("int")).cast("string"), 3, "0"),
+                           F.lpad((F.pmod(F.floor(other / 9_999), F.lit(99)) + 1).cast("string"), 2, "0"),
+                           F.lpad((F.pmod(other, F.lit(9_999)) + 1).cast("string"), 4, "0"))
+
+    # Areas run from 001 to 899 without 666, groups from 01 and serial numbers from 0001.
+    area = part(1, 3) - 1 - (part(1, 3) > 666).cast("int")
+    value = (area * 99 + part(5, 2) - 1) * 9_999 + part(8, 4) - 1
+    return let(permuted(value, (F.lit(898 * 99).cast("long"), F.lit(9_999).cast("long")), key, "social"), written)
 
 
 def _digest(found: Column, key: str) -> Column:
     """Sixteen letters that depend on the value and the key; no digits, so no later pattern finds a number in them."""
-    return F.translate(F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lower(found)), 256), 1, 16), "0123456789", "ghijklmnop")
+    return F.translate(F.substring(F.sha2(F.concat_ws("|", F.lit(key), found), 256), 1, 16), "0123456789", "ghijklmnop")
 
 
 def _email(found: Column, key: str) -> Column:
-    return F.concat(_digest(found, key), F.lit("@example.invalid"))
+    return F.concat(_digest(F.lower(found), key), F.lit("@example.invalid"))
 
 
 def _credential(found: Column, key: str) -> Column:
-    return F.concat(F.lit("[credential "), _digest(found, key), F.lit("]"))
+    """A digest of the secret itself, without its name and quotes."""
+    secret = F.regexp_replace(found, rf"\A{CREDENTIAL_NAME}[=:]\s*|[\"']", "")
+    return F.concat(F.lit("[credential "), _digest(secret, key), F.lit("]"))
 
 
 def _number(found: Column, key: str) -> Column:
     kinds = {IPV4: _address, DATE: _date, DAY_FIRST: _date_by("d/M/yyyy", "dd/MM/yyyy"), MONTH_FIRST: _date_by("M/d/yyyy", "MM/dd/yyyy"),
-             PHONE: _phone, INTERNATIONAL: _international, SOCIAL: _social}
+             PHONE: _phone, INTERNATIONAL: _phone, SOCIAL: _social}
     choice = F
     for pattern, permute in kinds.items():
         choice = choice.when(found.rlike(rf"\A(?:{pattern})\z"), permute(found, key))
