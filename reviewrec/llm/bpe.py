@@ -23,6 +23,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -52,7 +53,9 @@ class BytePairEncoder:
     Many pre-tokens are encoded together: each step reads one more byte of all of them.
     """
 
+    #: Most words remembered, and the length of the longest of them: together they bound the memory.
     REMEMBERED_WORDS = 300_000
+    LONGEST_REMEMBERED = 40
     PAIR_BITS = 20
 
     def __init__(self, path: str):
@@ -74,7 +77,7 @@ class BytePairEncoder:
         # The latest answers on token pairs, one for each slot of a fixed table.
         self.pairs = np.full(1 << self.PAIR_BITS, -1, dtype=np.int64)
         self.apart = np.zeros(1 << self.PAIR_BITS, dtype=bool)
-        self.words: dict[str, bytes | None] = {}
+        self.words: dict[str, bytes] = {}
         self.pre_tokens = regex.compile(PRE_TOKEN)
         self.special_cut = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") \
             if self.special else None
@@ -185,50 +188,77 @@ class BytePairEncoder:
         return out
 
     def _pre_tokens_of(self, text: str) -> list[str]:
-        if text[1:].isalpha() and text[0] == " ":
-            return [text]
         if not text.isascii() and any(unicodedata.category(c) == "Cn" for c in text):
             # Character classes of code points this Python does not know follow the tokenizer library's Unicode version.
             return [text[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(text)]
         return self.pre_tokens.findall(text)
 
     def _encode_pieces(self, pieces: Iterable[str]) -> dict[str, bytes]:
-        """Ids of pieces of text between which no token can cross."""
-        cut = {}
+        """Ids of distinct pieces of text between which no token can cross."""
+        pieces = list(pieces)
+        special = self.special_cut if self.special_cut and self.special_cut.search("\n".join(pieces)) else None
+        cut, words = {}, []
         for piece in pieces:
-            parts = self.special_cut.split(piece) if self.special_cut and self.special_cut.search(piece) else [piece]
+            if piece[1:].isalpha() and piece[0] == " " and not special:
+                words.append(piece)
+                continue
+            parts = special.split(piece) if special else [piece]
             cut[piece] = [t for p in parts if p for t in ([p] if p in self.special else self._pre_tokens_of(p))]
-        distinct = list({t for tokens in cut.values() for t in tokens if t not in self.special})
+        distinct = list({t for tokens in cut.values() for t in tokens if t not in self.special}.union(words))
         ids = dict(zip(distinct, self.encode_pre_tokens([t.encode() for t in distinct])))
         ids |= {t: struct.pack("<I", i) for t, i in self.special.items()}
-        return {piece: b"".join([ids[t] for t in tokens]) for piece, tokens in cut.items()}
+        return {word: ids[word] for word in words} | {piece: b"".join([ids[t] for t in tokens]) for piece, tokens in cut.items()}
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words behind a space. White space at a word's edge gives none: tokens can cross there."""
+        found = list(map(self.words.get, words))
+        new = [w for w, ids in zip(words, found) if ids is None]
+        inner = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
+        ids = self._encode_pieces([" " + w for w in inner])
+        ids = dict.fromkeys(new, b"") | {w: ids[" " + w] for w in inner}
+        if len(self.words) > self.REMEMBERED_WORDS:
+            self.words.clear()
+        self.words.update({w: i for w, i in ids.items() if len(w) <= self.LONGEST_REMEMBERED})
+        return [ids[w] if i is None else i for w, i in zip(words, found)]
 
-    def encode_batch(self, texts: list[str]) -> list[bytes]:
-        """Token ids of whole texts as little-endian unsigned 32-bit integers.
+    def encode_array(self, texts: pa.Array) -> pa.Array:
+        """Token ids of whole texts as little-endian unsigned 32-bit integers; a null text is empty.
 
-        Texts are cut at spaces. Words met before are looked up, new ones are encoded together.
+        Texts are cut at spaces and each distinct word is looked up or encoded once. The ids of all
+        words then lie side by side, in the order of the texts, and only need to be divided among them.
         A text in which white space touches a space, where tokens can cross, is cut elsewhere.
         """
-        cut = [text.split(" ") for text in texts]
-        firsts = [words.pop(0) for words in cut]
-        new = set().union(*cut)
-        if len(self.words) > self.REMEMBERED_WORDS:
-            self.words.clear()
-        new.difference_update(self.words)
-        touching = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        ids = self._encode_pieces({" " + w for w in new - touching} | set(firsts))
-        self.words.update({w: None if w in touching else ids[" " + w] for w in new})
-        out = []
-        for text, first, words in zip(texts, firsts, cut):
-            found = [ids[first], *map(self.words.__getitem__, words)]
-            if None in found or words and (not first or first[-1].isspace()):
-                pieces = _CUT.split(text)
-                found = map(self._encode_pieces(set(pieces)).__getitem__, pieces)
-            out.append(b"".join(found))
-        return out
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        if not len(texts):
+            return pa.array([], pa.binary())
+        split = pc.split_pattern(texts, " ")
+        starts, words = split.offsets.to_numpy().astype(np.int64), split.flatten()
+        starts -= starts[0]
+        coded = words.dictionary_encode()
+        word_ids = self._encode_words(coded.dictionary.to_pylist())
+        firsts = words.take(pa.array(starts[:-1])).to_pylist()
+        first_ids = self._encode_pieces(set(firsts))
+        which = coded.indices.to_numpy().astype(np.int64)
+        which[starts[:-1]] = len(word_ids) + np.arange(len(firsts))
+        touching = np.array([not i for i in word_ids] + [not f or f[-1].isspace() for f in firsts])
+        # A first word at whose edge white space stands matters only if another word follows.
+        touching[len(word_ids):] &= np.diff(starts) > 1
+        crossed = np.flatnonzero(np.maximum.reduceat(touching[which], starts[:-1]))
+        joined = pa.array(word_ids + [first_ids[f] for f in firsts], pa.binary()).take(pa.array(which))
+        ends = np.frombuffer(joined.buffers()[1], dtype=np.int32)[:len(joined) + 1][starts]
+        ids = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(np.ascontiguousarray(ends)), joined.buffers()[2]])
+        if not len(crossed):
+            return ids
+        again = []
+        for text in texts.take(pa.array(crossed)).to_pylist():
+            pieces = _CUT.split(text)
+            again.append(b"".join(map(self._encode_pieces(set(pieces)).__getitem__, pieces)))
+        order = np.arange(len(texts))
+        order[crossed] = len(texts) + np.arange(len(crossed))
+        return pa.concat_arrays([ids, pa.array(again, pa.binary())]).take(pa.array(order))
 
     def encode(self, text: str) -> bytes:
-        return self.encode_batch([text])[0]
+        return self.encode_array(pa.array([text]))[0].as_py()
 
 
 class BytePairDecoder:
@@ -243,12 +273,26 @@ class BytePairDecoder:
                 self.pieces[i] = bytes(as_byte[c] for c in token)
         for token, i in special.items():
             self.pieces[i] = token.encode()
+        self.table = pa.array(self.pieces, pa.binary())
 
     def decode(self, ids: bytes) -> str:
         """The text of the given ids; bytes that are not UTF-8 become U+FFFD."""
         pieces = self.pieces
         return b"".join([pieces[i] for i in np.frombuffer(ids, dtype="<u4").tolist()]).decode("utf-8", "replace")
 
+    def decode_array(self, ids: pa.Array) -> pa.Array:
+        """``decode`` for many texts; null ids decode to the empty text."""
+        ids = pc.fill_null(ids, b"")
+        ends = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy(zero_copy_only=False).astype(np.int64))]) // 4
+        numbers = np.frombuffer(b"".join(ids.to_pylist()), dtype="<u4")
+        joined = self.table.take(pa.array(numbers))
+        ends = np.frombuffer(joined.buffers()[1], dtype=np.int32)[:len(joined) + 1][ends]
+        texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(np.ascontiguousarray(ends)), joined.buffers()[2]])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.string())
+
 
 def read_vocabulary(path: str) -> tuple[dict[str, int], list[tuple[str, str]], dict[str, int]]:
     """Token ids, merge rules in order and ids of special tokens."""
@@ -268,17 +312,25 @@ def decoder(path: str) -> BytePairDecoder:
     return per_process(f"bpe-decoder:{path}", lambda: BytePairDecoder(path))
 
 
-def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", decoded: bool = False) -> DataFrame:
-    """``docs`` with ``ids`` (binary, little-endian unsigned 32-bit) and ``n_tokens``.
+def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", decoded: bool = False, id_bytes: int = 4) -> DataFrame:
+    """``docs`` with ``ids`` (binary, little-endian unsigned integers of ``id_bytes`` bytes) and ``n_tokens``.
 
     With ``decoded``, the ids are decoded again in the same pass into a column of that name,
     to prove the round trip. A null text counts as empty and has no ids. Strings of special
-    tokens inside a text become those tokens. The vocabulary file must be readable on the workers.
+    tokens inside a text become those tokens. The vocabulary file must be readable on the workers
+    and its ids must fit ``id_bytes``, which is 2 or 4.
     """
     def run(columns: dict[str, pa.Array]) -> dict:
-        ids = encoder(tokenizer_path).encode_batch([t or "" for t in columns["text"].to_pylist()])
-        out = {"ids": ids, "n_tokens": [len(i) // 4 for i in ids]}
-        return out | ({"decoded": list(map(decoder(tokenizer_path).decode, ids))} if decoded else {})
+        tool = encoder(tokenizer_path)
+        ids = tool.encode_array(columns["text"])
+        out = {"ids": ids, "n_tokens": pc.divide(pc.binary_length(ids), 4).cast(pa.int64())}
+        if decoded:
+            out["decoded"] = decoder(tokenizer_path).decode_array(ids)
+        if id_bytes == 2:
+            if len(tool.size) > 1 << 16:
+                raise ValueError("ids of this vocabulary need 4 bytes")
+            out["ids"] = [np.frombuffer(i, dtype="<u4").astype("<u2").tobytes() for i in ids.to_pylist()]
+        return out
 
     new = T.StructType().add("ids", T.BinaryType()).add("n_tokens", T.LongType())
     return with_columns_from_arrow(docs, {"text": text}, run, new.add("decoded", T.StringType()) if decoded else new)
@@ -287,6 +339,6 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", decoded: bo
 def decode(rows: DataFrame, tokenizer_path: str, ids: str = "ids") -> DataFrame:
     """``rows`` with ``decoded``, the text of their ``ids``; null ids decode to the empty text."""
     def run(columns: dict[str, pa.Array]) -> dict:
-        return {"decoded": [decoder(tokenizer_path).decode(i or b"") for i in columns["ids"].to_pylist()]}
+        return {"decoded": decoder(tokenizer_path).decode_array(columns["ids"])}
 
     return with_columns_from_arrow(rows, {"ids": ids}, run, T.StructType().add("decoded", T.StringType()))

@@ -28,7 +28,7 @@ def per_process(key: str, build: Callable[[], object]) -> object:
 
 
 def with_columns_from_arrow(
-    rows: DataFrame, inputs: dict[str, str], fn: Callable[[dict[str, pa.Array]], dict[str, Iterable]],
+    rows: DataFrame, inputs: dict[str, str], fn: Callable[[dict[str, pa.Array]], dict[str, pa.Array | Iterable]],
     new: T.StructType,
 ) -> DataFrame:
     """``rows`` with the columns of ``new``, computed batch by batch from the columns named in ``inputs``.
@@ -48,7 +48,7 @@ def with_columns_from_arrow(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             out = fn({k: batch.column(f"in_{k}") for k in inputs})
-            columns = [pa.array(out[name], type=kind) for name, kind in arrow_types.items()]
+            columns = [out[n] if isinstance(out[n], pa.Array) else pa.array(out[n], type=kind) for n, kind in arrow_types.items()]
             yield pa.RecordBatch.from_arrays([batch.column("unread columns"), *columns], ["unread columns", *arrow_types])
 
     schema = T.StructType([T.StructField("unread columns", packed.schema["unread columns"].dataType), *new])

@@ -7,7 +7,6 @@ vector or turn, with the columns a report or a later job joins on.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,14 +94,12 @@ def chat_turns(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents in training order, each closed by the end-of-text token, and list the sequences.
 
-    The ids are read twice, for their sizes and to be cut, so they are first written to the shared folder.
+    All ids of the vocabulary fit two bytes each.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    folder = shared_folder(spark).rstrip("/")
-    path = f"{folder}/token-ids-{uuid.uuid4().hex}"
-    bpe.encode(docs, byte_vocabulary()).select("doc_id", "ids").write.option("compression", "zstd").parquet(path)
-    end = bpe.read_vocabulary(byte_vocabulary())[2]["<|endoftext|>"].to_bytes(4, "little")
-    return training_order.write_in_training_order(spark.read.parquet(path), folder, key=42, end=end)
+    end = bpe.read_vocabulary(byte_vocabulary())[2]["<|endoftext|>"].to_bytes(2, "little")
+    ids = bpe.encode(docs, byte_vocabulary(), id_bytes=2)
+    return training_order.write_in_training_order(ids, shared_folder(spark), key=42, end=end)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ are written in ranges, one file each, so a reader at step n seeks to
 
 from __future__ import annotations
 
+import itertools
 import os
 import uuid
 from collections.abc import Iterator
@@ -84,47 +85,51 @@ def _stream(batches: Iterator[pa.RecordBatch], end: bytes, size: int) -> Iterato
         yield bytes(held) + end * ((size - len(held)) // len(end)), starts[0][1]
 
 
+def _cut(end: bytes, size: int):
+    """Cuts a task's documents into sequences, numbered within the task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, sequences = TaskContext.get().partitionId(), enumerate(_stream(batches, end, size))
+        while made := list(itertools.islice(sequences, 1_024)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part] * len(made), pa.int32()), pa.array([n for n, _ in made], pa.int64()),
+                 pa.array([d for _, (_, d) in made], pa.int64()), pa.array([s for _, (s, _) in made], pa.binary())],
+                ["part", "number", "doc_id", "sequence"])
+
+    return run
+
+
 def write_in_training_order(
     docs: DataFrame, folder: str, key: int, end: bytes, id: str = "doc_id", ids: str = "ids",
     sequence_bytes: int = 4_096, shard_sequences: int = 4_096,
 ) -> DataFrame:
-    """Write the ids of ``docs`` and return (slot, shard, byte_offset, doc_id), one row per sequence.
+    """Write the ids of ``docs`` and return (slot, shard, byte_offset, doc_id, folder), one row per sequence.
 
     ``ids`` is a binary column of token ids, ``end`` the id that closes a document, in the same
-    width. ``doc_id`` is the document a sequence starts in. Null ids count as an empty document.
-    Only the last sequence of each input partition is filled up, with ``end``. A new folder is
-    made below ``folder``; its shards are named by number and replace nothing. ``docs`` must
-    give the same partitions when read again, as files do.
+    width. ``doc_id`` is the document a sequence starts in. Null ids count as an empty document, and
+    repeated rows as documents of their own. Only the last sequence of each input partition is filled
+    up, with ``end``. A new folder is made below ``folder``; its shards are named by number and replace nothing.
+
+    ``docs`` is read once. Its sequences are stored with the number of the task that cut them, so their places
+    depend on nothing that may change before the shards are written. The shards are written here, once; the
+    result lists them from a stored table.
     """
     if sequence_bytes % len(end):
         raise ValueError("sequence_bytes must be a multiple of the id width")
-    rows = docs.select(F.col(id).cast("long").alias("doc_id"), F.col(ids).cast("binary").alias("ids"))
-    sizes = rows.groupBy(F.spark_partition_id().alias("part")).agg(
-        F.sum(F.coalesce(F.octet_length("ids"), F.lit(0)).cast("long") + len(end)).alias("bytes"))
-    counts = {r["part"]: -(-r["bytes"] // sequence_bytes) for r in sizes.collect()}
+    spark, target = docs.sparkSession, f"{folder.rstrip('/')}/training-order-{uuid.uuid4().hex}"
+    docs.select(F.col(id).cast("long").alias("doc_id"), F.col(ids).cast("binary").alias("ids")).mapInArrow(
+        _cut(end, sequence_bytes), "part int, number long, doc_id long, sequence binary",
+    ).write.option("compression", "zstd").parquet(f"{target}/sequences")
+    rows = spark.read.parquet(f"{target}/sequences")
     first, total = {}, 0
-    for part in sorted(counts):
-        first[part], total = total, total + counts[part]
+    for part, count in sorted(map(tuple, rows.groupBy("part").count().collect())):
+        first[part], total = total, total + count
     order = SlotOrder(total, key)
 
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, run = first.get(TaskContext.get().partitionId(), 0), []
-
-        def table() -> pa.RecordBatch:
-            slots = order.slot(np.arange(at, at + len(run)))
-            return pa.RecordBatch.from_arrays(
-                [pa.array(slots), pa.array([d for _, d in run], pa.int64()), pa.array([s for s, _ in run], pa.binary())],
-                ["slot", "doc_id", "sequence"])
-
-        for item in _stream(batches, end, sequence_bytes):
-            run.append(item)
-            if len(run) == 1_024:
-                yield table()
-                at, run = at + len(run), []
-        if run:
-            yield table()
-
-    target = f"{folder.rstrip('/')}/training-order-{uuid.uuid4().hex}"
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = np.array([first[p] for p in batch.column(0).to_pylist()], dtype=np.int64)
+            slots = order.slot(start + batch.column(1).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column(2), batch.column(3)], ["slot", "doc_id", "sequence"])
 
     def write(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("slot")
@@ -139,11 +144,12 @@ def write_in_training_order(
         system.move(part, f"{path}/{number:08d}.bin")
         return shard.select(["slot", "shard", "doc_id"])
 
-    numbered = rows.mapInArrow(number, "slot long, doc_id long, sequence binary")
-    shards = numbered.withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("long"))
-    written = shards.groupBy("shard").applyInArrow(write, "slot long, shard long, doc_id long")
-    return written.select("slot", "shard", (F.pmod("slot", F.lit(shard_sequences)) * sequence_bytes).alias("byte_offset"),
-                          "doc_id", F.lit(target).alias("folder"))
+    placed = rows.mapInArrow(place, "slot long, doc_id long, sequence binary")
+    shards = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("long"))
+    shards.groupBy("shard").applyInArrow(write, "slot long, shard long, doc_id long").select(
+        "slot", "shard", (F.pmod("slot", F.lit(shard_sequences)) * sequence_bytes).alias("byte_offset"),
+        "doc_id", F.lit(target).alias("folder")).write.parquet(f"{target}/listing")
+    return spark.read.parquet(f"{target}/listing")
 
 
 def read_sequences(folder: str, start: int, count: int, sequence_bytes: int = 4_096, shard_sequences: int = 4_096) -> Iterator[bytes]:

@@ -119,3 +119,20 @@ def test_shards_hold_every_byte_once(spark):
     back = training_order.SlotOrder(len(whole), 1).sequence(np.arange(len(whole)))
     stream = b"".join(whole[i] for i in np.argsort(back))
     assert sorted(p for p in stream.split(b"\xff") if p) == sorted(ids for _, ids in docs if ids)
+
+
+def test_every_slot_is_filled_once_when_files_are_split_otherwise(spark):
+    # Reads of the staged sequences are split differently than the documents were.
+    table = spark.range(400).selectExpr("id as doc_id", "cast(repeat('ab', 200) as binary) as ids").repartition(5)
+    odd = table.unionByName(spark.createDataFrame([(None, None), (1, None), (1, None)], "doc_id long, ids binary"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        listed = training_order.write_in_training_order(odd, shared_folder(spark), 3, b"\xff", sequence_bytes=64, shard_sequences=100)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        rows = listed.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(r["slot"] for r in rows) == list(range(len(rows))) and len(rows) >= 400 * 401 // 64
+    written = b"".join(training_order.read_sequences(rows[0]["folder"], 0, len(rows), 64, 100))
+    assert len(written) == 64 * len(rows) and written.count(b"a") == written.count(b"b") == 80_000
