@@ -133,7 +133,9 @@ def _parts(word: bytes) -> list[bytes]:
 class Labeller:
     """Labels texts with a network, remembering each word's sum of position probabilities."""
 
+    #: Most words remembered between batches, and the bytes of the longest of them: together they bound the memory.
     REMEMBERED_WORDS = 250_000
+    LONGEST_REMEMBERED = 80
 
     def __init__(self, net: ByteNetwork):
         self.net = net
@@ -163,7 +165,7 @@ class Labeller:
         if not self.net.languages:
             return [UNDETERMINED] * len(texts), [0.0] * len(texts)
         cut = [text.encode().split() for text in texts]
-        if len(self.place) > self.REMEMBERED_WORDS:
+        if len(self.sums) > self.REMEMBERED_WORDS:
             self._forget()
         if new := list(set().union(*cut).difference(self.place)):
             self._learn(new)
@@ -177,6 +179,9 @@ class Labeller:
             best = int(total[:-1].argmax())
             languages.append(self.net.languages[best])
             scores.append(float(min(1.0, total[best] / total[-1])))
+        for word in new:
+            if len(word) > self.LONGEST_REMEMBERED:
+                del self.place[word]
         return languages, scores
 
 

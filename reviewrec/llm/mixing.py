@@ -18,9 +18,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrec.llm.common import checkpointed
+from reviewrec.llm.common import checkpointed, spread
 
 GROUP_ROWS = 4_000
+#: Tables with one row for each source are sent to all tasks up to this many sources.
+SENT_SOURCES = 100_000
 
 
 def source_targets(sizes: pd.DataFrame, weights: list[float], share: float, most_copies: float) -> pd.DataFrame:
@@ -105,7 +107,8 @@ def mix(
         [(r.source, int(r.source_no), int(r.source_size), float(r.target)) for r in targets.itertuples()],
         "of string, source_no int, source_size long, target double")
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rows = (units.join(table, F.col("source").cast("string").eqNullSafe(F.col("of"))).drop("of")
+    small = F.broadcast if len(targets) <= SENT_SOURCES else lambda rows: rows
+    rows = (units.join(small(table), F.col("source").cast("string").eqNullSafe(F.col("of"))).drop("of")
             .withColumn("copies", F.floor(expected + 1e-12).cast("int"))
             .withColumn("rest", F.greatest(F.lit(0.0), expected - F.col("copies"))))
     in_source = {int(r.source_no): int(r.units) for r in targets.itertuples()}
@@ -115,9 +118,10 @@ def mix(
         last = all(n == 1 for n in groups.values())
         counts = spark.createDataFrame(list(groups.items()) or [(0, 1)], "source_no int, groups int")
 
-        grouped = rows.join(counts, "source_no").withColumn("order", F.xxhash64("id", F.lit(seed + level)))
+        grouped = rows.join(small(counts), "source_no").withColumn("order", F.xxhash64("id", F.lit(seed + level)))
         grouped = grouped.withColumn("group", F.pmod("order", "groups").cast("int")).drop("groups")
-        settled = checkpointed(grouped.groupBy("source_no", "group").applyInPandas(_settle(seed, level, last), grouped.schema).drop("order", "group"))
+        # Dealt by source and group, so that a large source's groups lie in many tasks.
+        settled = checkpointed(spread(grouped, "source_no", "group").groupBy("source_no", "group").applyInPandas(_settle(seed, level, last), grouped.schema).drop("order", "group"))
         part = settled if last else settled.where("rest in (0, 1)")
         done = part if done is None else done.unionByName(part)
         rows = None if last else settled.where("rest not in (0, 1)")

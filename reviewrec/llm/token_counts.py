@@ -38,7 +38,9 @@ def balanced_batches(pieces: Iterable[str], max_bytes: int = 1 << 18) -> Iterato
 class LengthCounter:
     """Counts tokens with ``tokenizers`` (.json files) or ``sentencepiece`` (.model files)."""
 
+    #: Most words remembered between batches, and the length of the longest of them: together they bound the memory.
     REMEMBERED_WORDS = 400_000
+    LONGEST_REMEMBERED = 40
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -80,6 +82,9 @@ class LengthCounter:
                 known = self._count_pieces(set(parts))
                 found = [known[p] for p in parts]
             out.append(sum(found))
+        for word in new:
+            if len(word) > self.LONGEST_REMEMBERED:
+                del self.words[word]
         return out
 
 

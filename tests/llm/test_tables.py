@@ -136,3 +136,24 @@ def test_every_slot_is_filled_once_when_files_are_split_otherwise(spark):
     assert sorted(r["slot"] for r in rows) == list(range(len(rows))) and len(rows) >= 400 * 401 // 64
     written = b"".join(training_order.read_sequences(rows[0]["folder"], 0, len(rows), 64, 100))
     assert len(written) == 64 * len(rows) and written.count(b"a") == written.count(b"b") == 80_000
+
+
+def test_top_k_counts_repeated_rows_once(spark):
+    rng = np.random.default_rng(2)
+    x = rng.integers(-3, 4, size=(400, 6))
+    x[100:300] = x[100]
+    rows = [(i, [float(v) for v in x[i]]) for i in [*range(400), *[7] * 50, *range(0, 400, 20)]]
+    table = spark.createDataFrame(rows, "id long, vector array<double>").repartition(4)
+    got = topk.exact_top_k(table.where("id % 20 = 0"), table, k=5).collect()
+    scores = x @ x.T
+    want = {(q, n, i, -s) for q in range(0, 400, 20) for n, (s, i) in enumerate(sorted((-int(scores[q, i]), i) for i in range(400) if i != q)[:5], 1)}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_targets_of_sources_match_a_direct_computation(spark):
+    # The source without a name and both small ones stop at twice their words; the excess is shared again.
+    sizes = {"a": 100, "b": 4_000, "c": 50, None: 3_000}
+    docs = spark.createDataFrame([(n, s, "w " * (size // 50)) for s, size in sizes.items() for n in range(50)], "doc_id long, source string, text string")
+    found = {r["source"]: r["target"] for r in mixing.mix(docs, [5, 2, 1], 1.5).select("source", "target").distinct().collect()}
+    rest = 1.5 * 7_150 - 200 - 100 - 6_000
+    assert found == pytest.approx({"a": 200, "c": 100, "b": rest, None: 6_000})
