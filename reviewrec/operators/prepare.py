@@ -63,9 +63,9 @@ def rejected_reviews(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
 
 
-def prepare_reviews(raw: DataFrame) -> DataFrame:
-    """Usable records with review_id and the four review fields; repeats kept."""
-    return raw.where(is_valid_review()).select("review_id", *REVIEW_FIELDS)
+def prepare_reviews(raw: DataFrame, *also: str) -> DataFrame:
+    """Usable records with review_id, the four review fields and the columns ``also``; repeats kept."""
+    return raw.where(is_valid_review()).select("review_id", *REVIEW_FIELDS, *also)
 
 
 def prepare_products(raw: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def prepare_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def attach_titles(reviews: DataFrame, products: DataFrame) -> DataFrame:
+def attach_titles(reviews: DataFrame, products: DataFrame, *also: str) -> DataFrame:
     """Left equi-join on parent_asin: each review once per listing, or once
     with a null title when the product has no listing.
 
@@ -84,12 +84,12 @@ def attach_titles(reviews: DataFrame, products: DataFrame) -> DataFrame:
     bestseller's skewed partition of the review side otherwise.
     """
     joined = reviews.join(products, on="parent_asin", how="left")
-    return joined.select(*STAGED_COLUMNS)
+    return joined.select(*STAGED_COLUMNS, *also)
 
 
-def load_reviews(raw_reviews: DataFrame, raw_products: DataFrame) -> DataFrame:
-    """The staged working table: usable reviews with their product titles."""
-    return attach_titles(prepare_reviews(raw_reviews), prepare_products(raw_products))
+def load_reviews(raw_reviews: DataFrame, raw_products: DataFrame, *also: str) -> DataFrame:
+    """The staged working table: usable reviews with their product titles and the columns ``also`` of their records."""
+    return attach_titles(prepare_reviews(raw_reviews, *also), prepare_products(raw_products), *also)
 
 
 def head_sample(raw: DataFrame, n: int = 10000) -> DataFrame:

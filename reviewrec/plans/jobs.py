@@ -35,7 +35,7 @@ from reviewrec.plans.serving import serve
 from reviewrec.plans.workspace import new_run_folder, shared_folder
 from reviewrec.sources.export import read_recommendations_csv, write_recommendations_csv
 from reviewrec.sources.tables import stage_parquet
-from reviewrec.sources.versions import latest_version, publish_version
+from reviewrec.sources.versions import merge_version
 
 log = logging.getLogger("reviewrec")
 
@@ -73,15 +73,14 @@ def quarantine_invalid_reviews(spark: SparkSession, data_dir: str, quarantine: s
 def review_upsert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Merge every record into the current-version table in folder ``table``, keyed by review_id.
 
-    The merged table becomes the folder's next version. Without ``table``, each application
-    keeps one for every data directory.
+    Only the parts of the table that arriving reviews fall in are written anew. The merged table becomes
+    the folder's next version. Without ``table``, each application keeps one for every data directory.
     """
     if table is None:
         source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
         table = f"{shared_folder(spark)}/reviewrec/current_reviews/{spark.sparkContext.applicationId}-{source}"
     log.info("current reviews: %s", table)
-    raw = run_for(spark, data_dir).raw_reviews
-    return publish_version(prep.merge_latest(latest_version(spark, table), raw), table)
+    return merge_version(run_for(spark, data_dir).raw_reviews, table, "review_id", prep.merge_latest)
 
 
 # ------------------------------------------------------ text and sentiment

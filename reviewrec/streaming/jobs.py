@@ -42,8 +42,8 @@ def live_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review count and mean stars of every product, each review counted once in its latest version."""
     root = new_run_folder(spark, "live_product_ratings")
     records = review_stream(spark, table_path(data_dir, REVIEWS))
-    sq.await_all([sq.start_current_ratings(records, f"{root}/out", f"{root}/checkpoint")])
-    return sq.product_ratings(spark, f"{root}/out")
+    sq.await_all([sq.start_current_ratings(records, f"{root}/current", f"{root}/checkpoint")])
+    return sq.product_ratings(spark, f"{root}/current")
 
 
 def streaming_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

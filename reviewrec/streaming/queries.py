@@ -8,6 +8,7 @@ Sinks and their guarantees:
   output to a new folder named by the batch id. Readers take one finished
   write of each batch, so a batch stopped mid-write is invisible until its
   replay completes, and a replayed one counts once.
+* Current ratings are merged into a versioned table, batch by batch.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reviewrec.operators.features import with_cleaned_text
 from reviewrec.operators.prepare import REVIEW_FIELDS, is_valid_review, rejection_reason
 from reviewrec.operators.sentiment import score_sentiment
-from reviewrec.sources.versions import finished_writes
+from reviewrec.sources.versions import finished_writes, latest_version, merge_version
 
 STAGED_STREAM_COLUMNS = ["review_id", *REVIEW_FIELDS, "ingested_at"]
 
@@ -110,19 +111,31 @@ def daily_product_counts(spark: SparkSession, out: str) -> DataFrame:
     )
 
 
-def start_current_ratings(records: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
-    """Keep the latest version of every review in state and emit those that each micro-batch renewed."""
-    version = F.struct("ingested_at", is_valid_review().alias("counts"), "parent_asin", "rating")
-    current = records.groupBy("review_id").agg(F.max(version).alias("v")).select("review_id", "v.*")
-    return _available_now(current.writeStream.outputMode("update").foreachBatch(_write_batch_folder(out)), checkpoint).start()
+def _latest_ratings(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    rows = batch if current is None else current.unionByName(batch)
+    others = [c for c in batch.columns if c != "review_id"]
+    return rows.groupBy("review_id").agg(F.max(F.struct(*others)).alias("v")).select("review_id", "v.*")
 
 
-def product_ratings(spark: SparkSession, out: str) -> DataFrame:
+def start_current_ratings(records: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Merge each micro-batch into ``table``, which holds the current version of every review.
+
+    The table itself is the state. A micro-batch that is replayed after a stop changes nothing more.
+    """
+    versions = records.select("review_id", "ingested_at", is_valid_review().alias("counts"), "parent_asin", "rating")
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_version(batch, table, "review_id", _latest_ratings)
+
+    return _available_now(versions.writeStream.foreachBatch(merge), checkpoint).start()
+
+
+def product_ratings(spark: SparkSession, table: str) -> DataFrame:
     """Per product: reviews whose current version is valid, and their mean stars."""
-    log = read_batches(spark, out, "review_id long, ingested_at timestamp, counts boolean, parent_asin string, rating double")
-    latest = log.groupBy("review_id").agg(F.max(F.struct("ingested_at", "counts", "parent_asin", "rating")).alias("v"))
-    return latest.select("v.*").where("counts").groupBy("parent_asin").agg(
-        F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"))
+    current = latest_version(spark, table)
+    if current is None:
+        return spark.createDataFrame([], "parent_asin string, reviews long, avg_rating double")
+    return current.where("counts").groupBy("parent_asin").agg(F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"))
 
 
 def start_scoring(records: DataFrame, model: PipelineModel, out: str, checkpoint: str) -> StreamingQuery:

@@ -2,13 +2,15 @@
 
 import datetime as dt
 import itertools
+import math
 import random
 import re
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
-from reviewrec.operators import backtest, conduct, history, listings, similar
+from reviewrec.operators import backtest, conduct, drift, history, listings, refresh, sequences, similar, topics
 from reviewrec.operators.prepare import REVIEW_COLUMNS
 from reviewrec.sources.schemas import REVIEW_SCHEMA
 
@@ -170,3 +172,80 @@ def test_relevant_pairs_are_new_likes_of_known_users_and_products(spark):
     judged = backtest.recommendation_backtest(train, test, {"popular": lambda users: backtest.most_reviewed_unseen(train, users, 1)})
     assert tuple(judged.first()) == ("popular", 2, 2, 2, 1.0)
     assert tuple(backtest.recommendation_backtest(train, test.limit(0), {"popular": None}).first()) == ("popular", 0, 0, 0, None)
+
+
+def test_sequences_match_all_orders(spark):
+    rng = random.Random(12)
+    rows = [(f"u{rng.randrange(14)}", f"p{rng.randrange(7)}", START + dt.timedelta(days=rng.randrange(6))) for _ in range(110)]
+    rows += [(f"v{u}", f"p{i}", START + dt.timedelta(days=i % 3)) for u in range(3) for i in range(5)]
+    rows += [("busy", f"p{i}", START + dt.timedelta(days=i)) for i in range(7)] + [("busy", f"rare{i}", START) for i in range(50)]
+    first = {}
+    for user, product, at in sorted(rows, key=lambda r: r[2]):
+        first.setdefault(user, {}).setdefault(product, at)
+
+    def support(order):
+        return sum(all(p in f for p in order) and all(f[a] < f[b] for a, b in itertools.pairwise(order)) for f in first.values())
+
+    every = {o: support(o) for n in range(1, 6) for o in itertools.permutations([f"p{i}" for i in range(7)], n)}
+    want = {o: (n, n / every[o[:-1]]) for o, n in every.items() if len(o) > 1 and n >= 4}
+    table = spark.createDataFrame(rows, "user_id string, parent_asin string, reviewed_at timestamp")
+    got = {tuple(r[0]): (r[1], r[2]) for r in sequences.review_sequences(table, least_users=4).collect()}
+    assert got == want and max(map(len, want)) > 2
+    assert sequences.review_sequences(table, least_users=4, least_share=0.9).count() == sum(n >= math.ceil(0.9 * len(first)) for n, _ in want.values())
+    assert sequences.review_sequences(table.limit(0)).count() == 0
+
+
+def test_area_under_roc_counts_all_pairs(spark):
+    rng = random.Random(13)
+    rows = [(rng.choice("ab"), rng.choice([0.0, 1.0, 0.5, 1e-15, rng.random()]), rng.random() < 0.6) for _ in range(300)] + [("one", 0.3, True)] * 2
+    got = {r["g"]: r for r in drift.area_under_roc_by(spark.createDataFrame(rows, "g string, score double, up boolean"), "g", "score", "up").collect()}
+    for group in ("a", "b"):
+        up, down = ([s for g, s, u in rows if g == group and u == side] for side in (True, False))
+        area = sum((p > q) + (p == q) / 2 for p in up for q in down) / len(up) / len(down)
+        assert abs(got[group]["auc"] - area) < 1e-12 and (got[group]["n"], got[group]["positives"]) == (len(up + down), len(up))
+        assert abs(got[group]["avg_score"] - sum(up + down) / len(up + down)) < 1e-12
+    assert tuple(got["one"]) == ("one", 2, 2, 0.3, None)
+
+
+def test_refreshed_factors_match_every_choice_of_zeros(spark):
+    rng = np.random.default_rng(14)
+    items = rng.random((30, 4)) * rng.integers(0, 2, (30, 4))
+    ratings = [(int(u), int(i), float(rng.integers(0, 6))) for u, i in zip(rng.integers(0, 12, 150), rng.integers(0, 35, 150))] + [(99, 34, 5.0)]
+    factors = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(items)], "id int, features array<float>")
+    got = refresh.refreshed_factors(spark.createDataFrame(ratings, "user int, item int, rating double"), factors, 4, 0.2).collect()
+    assert {r["id"] for r in got} == {u for u, i, _ in ratings if i < 30}
+    for row in got:
+        own = [(items[i].astype("f4").astype("f8"), r) for u, i, r in ratings if u == row["id"] and i < 30]
+        v, r = np.array([f for f, _ in own]), np.array([s for _, s in own])
+
+        def cost(x):
+            return ((r - v @ x) ** 2).sum() + 0.2 * len(r) * x @ x
+
+        best = np.inf
+        for used in itertools.product([False, True], repeat=4):
+            x, w = np.zeros(4), v[:, used]
+            x[list(used)] = np.linalg.solve(w.T @ w + 0.2 * len(r) * np.eye(sum(used)), w.T @ r) if any(used) else 0
+            best = min(best, cost(x)) if (x >= 0).all() else best
+        assert min(row["features"]) >= 0 and abs(cost(np.array(row["features"])) - best) < 1e-7
+
+
+def test_topics_separate_themes_and_predict_held_out_words(spark):
+    rng = random.Random(15)
+    themes = [["pump", "water", "leak", "hose"], ["bulb", "light", "dark", "lamp"]]
+    rows = [(i, [rng.choice(themes[i % 2]) for _ in range(12)] + ([f"rare{i}"] if i % 10 < 2 else [])) for i in range(200)]
+    table = spark.createDataFrame(rows, "review_id long, words array<string>")
+    train, test = table.where("review_id < 150"), table.where("review_id >= 150")
+    model = topics.fit_topics(train, topics=2, frequent_words=8)
+    weights = model.word_weights(train)
+    found = topics.topic_table(weights, 2).collect()
+    assert {r["word"] for r in found} == {w for _, words in rows[:150] for w in words} and min(r["probability"] for r in found) > 0
+    shares = {r["topic"]: r["topic_share"] for r in found}
+    assert abs(sum(shares.values()) - 1) < 1e-9 and shares.keys() == {0, 1}
+    for t in shares:
+        assert abs(sum(r["probability"] for r in found if r["topic"] == t) - 1) < 1e-9
+    # Every word, the rare ones the model was not fitted on included, is likeliest in the topic of its theme.
+    likeliest = {w: max((r["probability"], r["topic"]) for r in found if r["word"] == w)[1] for w in {r["word"] for r in found}}
+    pump = likeliest["pump"]
+    assert all((likeliest[w] == pump) == (i % 2 == 0) for i, words in rows[:150] for w in words)
+    by_mix, by_frequency = topics.held_out_likelihood(model, weights, test)
+    assert by_mix > by_frequency + 0.4

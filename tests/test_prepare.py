@@ -6,7 +6,7 @@ import datetime as dt
 from reviewrec.operators import prepare as prep
 from reviewrec.plans import jobs
 from reviewrec.sources.schemas import PRODUCT_SCHEMA, REVIEW_SCHEMA
-from reviewrec.sources.versions import latest_version
+from reviewrec.sources.versions import latest_version, merge_version
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -93,3 +93,19 @@ def test_second_batch_merges_into_the_first_table(spark, tmp_path):
     # A version whose write never finished is not read.
     (tmp_path / "forward" / "version-000000009-stopped").mkdir()
     assert latest_version(spark, f"{tmp_path}/forward").count() == 3
+
+
+def test_a_small_batch_rewrites_only_the_parts_it_touches(spark, tmp_path):
+    def parts():
+        return set(latest_version(spark, f"{tmp_path}/table").inputFiles())
+
+    rows = spark.createDataFrame([review(i, text="old") for i in range(200)], REVIEW_SCHEMA)
+    merge_version(rows, f"{tmp_path}/table", "review_id", prep.merge_latest, parts=16)
+    before = parts()
+    opened = latest_version(spark, f"{tmp_path}/table")
+    edit = spark.createDataFrame([review(7, text="new", at=T0 + dt.timedelta(days=1))], REVIEW_SCHEMA)
+    merged = merge_version(edit, f"{tmp_path}/table", "review_id", prep.merge_latest)
+    assert {r.review_id: r.text for r in merged.collect()} == {i: "new" if i == 7 else "old" for i in range(200)}
+    assert len(before - parts()) == len(parts() - before) == 1 and len(before) > 10
+    assert {r.text for r in opened.collect()} == {"old"}
+    assert merge_version(edit.limit(0), f"{tmp_path}/table", "review_id", prep.merge_latest, parts=16).count() == 200
