@@ -312,13 +312,12 @@ def decoder(path: str) -> BytePairDecoder:
     return per_process(f"bpe-decoder:{path}", lambda: BytePairDecoder(path))
 
 
-def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", decoded: bool = False, id_bytes: int = 4) -> DataFrame:
-    """``docs`` with ``ids`` (binary, little-endian unsigned integers of ``id_bytes`` bytes) and ``n_tokens``.
+def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", decoded: bool = False) -> DataFrame:
+    """``docs`` with ``ids`` (binary, little-endian unsigned 32-bit integers) and ``n_tokens``.
 
     With ``decoded``, the ids are decoded again in the same pass into a column of that name,
     to prove the round trip. A null text counts as empty and has no ids. Strings of special
-    tokens inside a text become those tokens. The vocabulary file must be readable on the workers
-    and its ids must fit ``id_bytes``, which is 2 or 4.
+    tokens inside a text become those tokens. The vocabulary file must be readable on the workers.
     """
     def run(columns: dict[str, pa.Array]) -> dict:
         tool = encoder(tokenizer_path)
@@ -326,10 +325,6 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", decoded: bo
         out = {"ids": ids, "n_tokens": pc.divide(pc.binary_length(ids), 4).cast(pa.int64())}
         if decoded:
             out["decoded"] = decoder(tokenizer_path).decode_array(ids)
-        if id_bytes == 2:
-            if len(tool.size) > 1 << 16:
-                raise ValueError("ids of this vocabulary need 4 bytes")
-            out["ids"] = [np.frombuffer(i, dtype="<u4").astype("<u2").tobytes() for i in ids.to_pylist()]
         return out
 
     new = T.StructType().add("ids", T.BinaryType()).add("n_tokens", T.LongType())

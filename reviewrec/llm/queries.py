@@ -19,6 +19,7 @@ from reviewrec.llm import (
     language_id,
     mixing,
     pii,
+    rank_ids,
     repetition,
     simhash,
     token_counts,
@@ -98,7 +99,7 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     end = bpe.read_vocabulary(byte_vocabulary())[2]["<|endoftext|>"].to_bytes(2, "little")
-    ids = bpe.encode(docs, byte_vocabulary(), id_bytes=2)
+    ids = rank_ids.with_ids(docs, byte_vocabulary(), id_bytes=2)
     return training_order.write_in_training_order(ids, shared_folder(spark), key=42, end=end)
 
 

@@ -125,26 +125,30 @@ def write_in_training_order(
         first[part], total = total, total + count
     order = SlotOrder(total, key)
 
+    # Sequences cross the shuffle compressed: they are most of what it moves and stores.
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", 3)
         for batch in batches:
             start = np.array([first[p] for p in batch.column(0).to_pylist()], dtype=np.int64)
             slots = order.slot(start + batch.column(1).to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column(2), batch.column(3)], ["slot", "doc_id", "sequence"])
+            packed = pa.array([codec.compress(s.as_buffer(), asbytes=True) for s in batch.column(3)], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(slots), batch.column(2), packed], ["slot", "doc_id", "packed"])
 
     def write(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("slot")
         number = shard["shard"][0].as_py()
         system, path = storage(target)
+        codec = pa.Codec("zstd")
         system.create_dir(path, recursive=True)
         # A repeated task writes its own file and moves it into place whole.
         part = f"{path}/.{number:08d}-{uuid.uuid4().hex}"
         with system.open_output_stream(part) as out:
-            for sequence in shard["sequence"]:
-                out.write(sequence.as_buffer())
+            for packed in shard["packed"]:
+                out.write(codec.decompress(packed.as_buffer(), sequence_bytes))
         system.move(part, f"{path}/{number:08d}.bin")
         return shard.select(["slot", "shard", "doc_id"])
 
-    placed = rows.mapInArrow(place, "slot long, doc_id long, sequence binary")
+    placed = rows.mapInArrow(place, "slot long, doc_id long, packed binary")
     shards = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("long"))
     shards.groupBy("shard").applyInArrow(write, "slot long, shard long, doc_id long").select(
         "slot", "shard", (F.pmod("slot", F.lit(shard_sequences)) * sequence_bytes).alias("byte_offset"),
