@@ -1,220 +1,25 @@
-"""User-level API: one function per operation of the engine.
+"""A whole run on DataFrames you already hold.
 
-Each function takes and returns DataFrames (or a fitted result) and
-delegates to the operators; composites wire several of them. Jobs over a
-data directory live in ``reviewrec.plans.jobs``.
+Single operations live in ``reviewrec.operators``; jobs over a data directory
+in ``reviewrec.plans``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewrec.functions.ratings import clip_prediction, enhanced_rating, positive_probability, sentiment_label
-from reviewrec.functions.text import clean_text
+from reviewrec.functions.ratings import enhanced_rating
 from reviewrec.operators import als as als_ops
-from reviewrec.operators import features as feat
 from reviewrec.operators import index as idx
 from reviewrec.operators import prepare as prep
 from reviewrec.operators import recommend as rec
-from reviewrec.operators import reports, stats
+from reviewrec.operators import reports
 from reviewrec.operators import sentiment as sent
 from reviewrec.operators.blockscore import top_unseen
-from reviewrec.operators.ranking import top_n_per_group
 from reviewrec.plans.serving import serve
-from reviewrec.sources import export, tables
-
-__all__ = [
-    "scan_reviews", "scan_products", "head_sample", "stage_parquet", "export_recommendations_csv",
-    "prepare_reviews", "prepare_products", "label_sentiment", "polar_reviews", "train_test_split",
-    "rating_sentiment_pairs", "rating_enhancement_pairs", "clean_text", "positive_probability",
-    "enhanced_rating", "clip_prediction", "tokenize", "remove_stop_words", "hashing_tf", "tf_idf",
-    "fit_sentiment", "sentiment_auc", "score_sentiment", "attach_titles", "build_id_index",
-    "rating_triples", "filter_sparse", "rated_items", "candidate_items", "fit_als", "tune_als",
-    "predict_ratings", "enrich_recommendations", "rating_rmse", "model_info", "dataset_stats",
-    "rating_distribution", "active_users", "sentiment_stats", "text_length_histogram",
-    "sentiment_distribution", "sentiment_score_histogram", "rating_sentiment_trend", "matrix_stats",
-    "predicted_rating_histogram", "recommendations_per_user", "recommendation_quality_bands",
-    "avg_prediction_per_user", "recommendation_totals", "top_users", "top_products", "sample_users",
-    "user_history", "preview_ratings", "top_n_per_user", "analyze_sentiment", "recommend",
-    "pipeline_summary", "run_pipeline", "sentiment_label",
-]
-
-# --------------------------------------------------------- sources and sinks
-
-
-def scan_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_reviews(spark, data_dir)
-
-
-def scan_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_products(spark, data_dir)
-
-
-head_sample = prep.head_sample
-stage_parquet = tables.stage_parquet
-export_recommendations_csv = export.export_recommendations_csv
-
-# ------------------------------------------------------------- preparation
-
-prepare_reviews = prep.prepare_reviews
-prepare_products = prep.prepare_products
-attach_titles = prep.attach_titles
-label_sentiment = sent.label_sentiment
-polar_reviews = sent.polar_reviews
-train_test_split = sent.train_test_split
-rating_sentiment_pairs = stats.rating_sentiment_pairs
-rating_enhancement_pairs = stats.rating_enhancement_pairs
-
-# -------------------------------------------------------------- text model
-
-tokenize = feat.tokenize
-remove_stop_words = feat.remove_stop_words
-
-
-def hashing_tf(df: DataFrame, num_features: int = feat.NUM_FEATURES) -> DataFrame:
-    """Adds the sparse ``tf_features`` vector of ``filtered_tokens``."""
-    return feat.term_frequencies(df, num_features)
-
-
-def tf_idf(rows: DataFrame, train: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """(keys, bucket, count, idf, weight) of ``rows``, IDF fitted on ``train`` only.
-
-    Both frames hold ``cleaned_text``.
-    """
-    features = Pipeline(stages=feat.feature_stages()).fit(train)
-    return feat.tf_idf_entries(rows, features, keys or ["review_id"])
-
-
-fit_sentiment = sent.fit_sentiment
-score_sentiment = sent.score_sentiment
-
-
-def sentiment_auc(scored: DataFrame, score_col: str = "sentiment_score") -> float:
-    """Exact area under ROC of ``score_col`` against ``sentiment_label``."""
-    return sent.area_under_roc(scored, score_col)
-
-
-def analyze_sentiment(staged: DataFrame) -> tuple[DataFrame, sent.SentimentFit]:
-    """Clean, label, fit on the polar training split, score every row.
-
-    Returns the scored rows (cleaned_text, sentiment_label, sentiment_score)
-    and the fit, which carries the model and the held-out AUC.
-    """
-    rows = sent.sentiment_inputs(staged)
-    fit = sent.fit_sentiment(rows)
-    return sent.score_sentiment(fit.model, rows), fit
-
-# ----------------------------------------------------------- rating matrix
-
-
-def build_id_index(staged: DataFrame, key: str, idx_col: str = "idx") -> DataFrame:
-    """(key, idx): distinct keys numbered densely in binary order."""
-    return idx.dense_index(staged, key, idx_col)
-
-
-def rating_triples(blended: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    """(user, item, rating) per row of ``blended`` with an indexed user and product."""
-    return idx.rating_triples(idx.apply_index(blended, users, items))
-
-
-filter_sparse = idx.filter_sparse
-matrix_stats = idx.matrix_stats
-rated_items = rec.rated_items
-
-
-def candidate_items(users: DataFrame, items: DataFrame, seen: DataFrame, max_candidates: int = 100) -> DataFrame:
-    """The first ``max_candidates`` unseen products by id for each user."""
-    return rec.candidate_items(users, items, seen, max_candidates)
-
-# ----------------------------------------------------------- factor model
-
-
-def fit_als(triples: DataFrame, rank: int = 5, max_iter: int = 30, reg: float = 0.2) -> als_ops.FactorFit:
-    """Non-negative explicit ALS on the 80% split of (review_id, user, item, rating)."""
-    return als_ops.fit_factors(triples, [(rank, max_iter, reg)])
-
-
-def tune_als(triples: DataFrame, grid=None, parallelism: int = 4) -> als_ops.FactorFit:
-    """Pick the grid point with the lowest validation RMSE, refit it, test it."""
-    return als_ops.fit_factors(triples, grid or als_ops.FULL_GRID, parallelism=parallelism)
-
-
-predict_ratings = als_ops.predict_ratings
-
-
-def rating_rmse(predictions: DataFrame, label_col: str = "rating", prediction_col: str = "prediction") -> DataFrame:
-    """One row: rmse and scored_rows."""
-    return als_ops.rmse_frame(predictions, label_col, prediction_col)
-
-
-def model_info(fit: als_ops.FactorFit, users: DataFrame, items: DataFrame) -> DataFrame:
-    """One row describing a factor fit and its index sizes."""
-    spark = users.sparkSession
-    row = ("ALS", users.count(), items.count(), True, fit.rank, fit.max_iter, float(fit.reg_param), fit.rmse)
-    return spark.createDataFrame(
-        [row], "model_type string, num_users bigint, num_products bigint, model_trained boolean, rank int, "
-        "max_iter int, reg_param double, rmse double"
-    )
-
-# ----------------------------------------------------------------- serving
-
-
-def enrich_recommendations(scored: DataFrame, score_col: str = "sentiment_score") -> DataFrame:
-    """Per product: display title (with fallback) and the score of its first review."""
-    return rec.product_display(scored, score_col)
-
-
-def top_n_per_user(predictions: DataFrame, n: int = 5, user_col: str = "user_idx") -> DataFrame:
-    """Each user's n highest raw predictions, ties by product id; adds rank and predicted_rating."""
-    order = [F.col("raw_prediction").desc(), F.col("parent_asin").asc()]
-    ranked = top_n_per_group(predictions, [user_col], order, n)
-    return ranked.withColumn("predicted_rating", clip_prediction(F.col("raw_prediction")))
-
-
-def recommend(
-    model: ALSModel, staged: DataFrame, requests: DataFrame, users: DataFrame, items: DataFrame,
-    display: DataFrame,
-) -> DataFrame:
-    """Best unseen products for every request (request_id, user_id, num_items)."""
-
-    def scorer(wants: DataFrame, seen: DataFrame) -> DataFrame:
-        return top_unseen(model.userFactors, model.itemFactors, wants, seen)
-
-    return serve(staged, requests, users, items, display, score_unseen=scorer)
-
-# ----------------------------------------------------------------- reports
-
-dataset_stats = stats.dataset_stats
-rating_distribution = stats.rating_distribution
-active_users = stats.active_users
-sentiment_stats = stats.sentiment_stats
-text_length_histogram = stats.text_length_histogram
-sentiment_distribution = stats.sentiment_distribution
-sentiment_score_histogram = stats.sentiment_score_histogram
-rating_sentiment_trend = stats.rating_sentiment_trend
-predicted_rating_histogram = reports.predicted_rating_histogram
-recommendations_per_user = reports.recommendations_per_request
-recommendation_quality_bands = reports.recommendation_quality_bands
-avg_prediction_per_user = reports.avg_prediction_per_request
-recommendation_totals = reports.recommendation_totals
-top_users = stats.top_users
-top_products = stats.top_products
-sample_users = stats.sample_users
-user_history = stats.user_history
-preview_ratings = stats.preview_ratings
-
-
-def pipeline_summary(staged: DataFrame, users: DataFrame, items: DataFrame, auc: float | None,
-                     recs: DataFrame) -> DataFrame:
-    """The eleven headline numbers of a run in one row."""
-    return reports.run_summary(staged, users, items, auc, recs)
-
-# -------------------------------------------------------------- whole run
 
 
 @dataclass(frozen=True)
@@ -234,8 +39,9 @@ class PipelineResult:
 def run_pipeline(reviews: DataFrame, products: DataFrame, requests: DataFrame) -> PipelineResult:
     """Validate and join, learn sentiment, blend, index, fit ALS, serve every request."""
     staged = prep.load_reviews(reviews, products).persist()
-    scored, fit = analyze_sentiment(staged)
-    scored = scored.persist()
+    rows = sent.sentiment_inputs(staged)
+    fit = sent.fit_sentiment(rows)
+    scored = sent.score_sentiment(fit.model, rows).persist()
     users, items = idx.build_id_index(staged)
     blended = scored.withColumn("enhanced_rating", enhanced_rating(F.col("rating"), F.col("sentiment_score")))
     triples = idx.apply_index(blended, users, items).select(
@@ -243,7 +49,11 @@ def run_pipeline(reviews: DataFrame, products: DataFrame, requests: DataFrame) -
         F.col("enhanced_rating").alias("rating"),
     ).persist()
     factors = als_ops.fit_factors(triples)
-    recs = recommend(factors.model, staged, requests, users, items, rec.product_display(scored)).persist()
+
+    def best_unseen(wants: DataFrame, seen: DataFrame) -> DataFrame:
+        return top_unseen(factors.model.userFactors, factors.model.itemFactors, wants, seen)
+
+    recs = serve(staged, requests, users, items, rec.product_display(scored), score_unseen=best_unseen).persist()
     summary = reports.run_summary(staged, users, items, fit.auc, recs)
     return PipelineResult(staged, scored, fit, users, items, factors, recs, summary)
 
