@@ -95,21 +95,17 @@ def product_display(scored: DataFrame, score_col: str = "sentiment_score") -> Da
     )
 
 
-def rank_unseen(
-    candidates: DataFrame, rated_idx: DataFrame, items: DataFrame, sizes: DataFrame
-) -> DataFrame:
+def rank_unseen(candidates: DataFrame, items: DataFrame, sizes: DataFrame) -> DataFrame:
     """Each user's top unseen products from scored candidates.
 
     ``candidates``: (user_idx, item_idx, raw_prediction), holding at least each
-    user's top ``n + seen`` items; ``rated_idx``: seen (user_idx, item_idx),
-    or None when the candidates already exclude them; ``sizes``:
+    user's top ``n`` unseen items and none already seen; ``sizes``:
     (user_idx, n). Ordered by raw prediction descending, then product id
     ascending, so predictions above 5 keep their order although they serve
     as 5.0. Ids follow the order of the keys, so rows are ranked by id and
     only the winners meet the dictionary.
     """
-    unseen = candidates if rated_idx is None else candidates.join(rated_idx, ["user_idx", "item_idx"], "left_anti")
-    sized = unseen.join(sizes.select("user_idx", "n"), "user_idx")
+    sized = candidates.join(sizes.select("user_idx", "n"), "user_idx")
     order = [F.col("raw_prediction").desc(), F.col("item_idx").asc()]
     return top_n_per_group(sized, ["user_idx"], order, "n").join(items, "item_idx").select(
         "user_idx", "rank", "parent_asin", "item_idx", "raw_prediction"

@@ -1,7 +1,7 @@
 """Serving every request in one plan, for any scorer.
 
-A scorer turns (user_idx, k) wants into each user's top-k scored items
-(the factor model does it block-wise), or scores given (user, item) pairs
+A scorer finds each user's best unseen items (the factor model does it
+block-wise), or scores given (user, item) pairs
 when the candidate set is capped. Everything around it (seen items, ranking,
 per-request prefixes, display data) is shared.
 """
@@ -30,18 +30,15 @@ def user_lists(
     requests: DataFrame,
     users: DataFrame,
     items: DataFrame,
-    score_top: Callable[[DataFrame], DataFrame] | None = None,
     score_pairs: Callable[[DataFrame], DataFrame] | None = None,
     max_candidates: int | None = None,
     score_unseen: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """(user_idx, rank, parent_asin, item_idx, raw_prediction, predicted_rating).
 
-    Uncapped, one of two scorers: ``score_unseen`` gets (user_idx, n) and the
-    seen (user_idx, item_idx) pairs and returns each user's best n unseen
-    (user_idx, item_idx, raw_prediction); ``score_top`` gets (user_idx, k)
-    with k = n + seen and returns each user's top k, among which the top n
-    unseen lie.
+    Uncapped: ``score_unseen`` gets (user_idx, n) and the seen
+    (user_idx, item_idx) pairs and returns each user's best n unseen
+    (user_idx, item_idx, raw_prediction).
     Capped: the first ``max_candidates`` unseen products by id are scored by
     ``score_pairs`` ((user_idx, item_idx, user_id, parent_asin) in,
     raw_prediction added) and ranked.
@@ -49,16 +46,10 @@ def user_lists(
     sizes = request_sizes(requests)
     wants = user_list_sizes(sizes, users)
     rated = rated_items(staged, wants.select("user_id"))
-    if max_candidates is None and score_unseen is not None:
+    if max_candidates is None:
         rated_idx = rated.join(items, "parent_asin").join(users, "user_id").select("user_idx", "item_idx")
         cands = score_unseen(wants.select("user_idx", "n"), rated_idx)
-        ranked = rank_unseen(cands, None, items, wants)
-    elif max_candidates is None:
-        rated_idx = rated.join(items, "parent_asin").join(users, "user_id").select("user_idx", "item_idx")
-        seen = rated_idx.groupBy("user_idx").agg(F.count("*").alias("_seen"))
-        k = F.col("n") + F.coalesce(F.col("_seen"), F.lit(0))
-        cands = score_top(wants.join(seen, "user_idx", "left").select("user_idx", k.alias("k")))
-        ranked = rank_unseen(cands, rated_idx, items, wants)
+        ranked = rank_unseen(cands, items, wants)
     else:
         cands = candidate_items(wants.select("user_id"), items, rated, max_candidates)
         pairs = cands.join(users, "user_id").select("user_idx", "item_idx", "user_id", "parent_asin")

@@ -43,13 +43,14 @@ def test_serving_matches_brute_force(spark):
         [r.user_id for r in users.collect()], [r.parent_asin for r in items.collect()])}
     scores = spark.createDataFrame([(u, p, s) for (u, p), s in table.items()], "user_id string, parent_asin string, s double")
 
-    def score_top(wants):
+    def score_unseen(wants, seen):
         pairs = wants.join(users, "user_idx").join(scores, "user_id").join(items, "parent_asin")
+        pairs = pairs.join(seen, ["user_idx", "item_idx"], "left_anti")
         from reviewrec.operators.ranking import top_n_per_group
-        ranked = top_n_per_group(pairs, ["user_idx"], [F.col("s").desc(), F.col("parent_asin")], "k")
+        ranked = top_n_per_group(pairs, ["user_idx"], [F.col("s").desc(), F.col("parent_asin")], "n")
         return ranked.select("user_idx", "item_idx", F.col("s").alias("raw_prediction"))
 
-    got = serve(staged, requests, users, items, display, score_top=score_top).collect()
+    got = serve(staged, requests, users, items, display, score_unseen=score_unseen).collect()
     seen = {(r.user_id, r.parent_asin) for r in staged.collect()}
     catalogue = sorted(r.parent_asin for r in items.collect())
     want = []
