@@ -118,7 +118,7 @@ def write_in_training_order(
     spark, target = docs.sparkSession, f"{folder.rstrip('/')}/training-order-{uuid.uuid4().hex}"
     docs.select(F.col(id).cast("long").alias("doc_id"), F.col(ids).cast("binary").alias("ids")).mapInArrow(
         _cut(end, sequence_bytes), "part int, number long, doc_id long, sequence binary",
-    ).write.option("compression", "zstd").parquet(f"{target}/sequences")
+    ).write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 6).parquet(f"{target}/sequences")
     rows = spark.read.parquet(f"{target}/sequences")
     first, total = {}, 0
     for part, count in sorted(map(tuple, rows.groupBy("part").count().collect())):
