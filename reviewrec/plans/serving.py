@@ -1,9 +1,9 @@
 """Serving every request in one plan, for any scorer.
 
 A scorer finds each user's best unseen items (the factor model does it
-block-wise), or scores given (user, item) pairs
-when the candidate set is capped. Everything around it (seen items, ranking,
-per-request prefixes, display data) is shared.
+block-wise), or scores given (user, item) pairs when the candidate set is
+capped. Everything around it (seen items, ranking, per-request prefixes,
+display data) is shared.
 """
 
 from __future__ import annotations
