@@ -8,7 +8,7 @@ from reviewrec.plans.result_sql import result_sql, result_sql_names
 from reviewrec.streaming import jobs as stream_jobs
 from tests.compare import compare, duck
 
-JOBS = {n: getattr(module, n) for module in (jobs, discovery) for n in result_sql_names() if hasattr(module, n)}
+JOBS = {n: getattr(module, n) for module in (discovery, jobs) for n in result_sql_names() if hasattr(module, n)}
 BATCH = sorted(JOBS)
 STREAM = [n for n in result_sql_names() if hasattr(stream_jobs, n)]
 
