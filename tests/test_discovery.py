@@ -147,6 +147,16 @@ def test_listing_duplicates_match_all_pairs(spark):
     assert {(r[0], r[1]): r[2] for r in listings.listing_duplicates(table).collect()} == want and {0.8, 1.0} < set(want.values())
 
 
+def test_titles_meet_only_where_several_words_agree(spark):
+    rng = random.Random(6)
+    titles = {(f"brand{rng.randrange(10)}", f"part{rng.randrange(10)}", f"for{rng.randrange(10)}", f"no{i}") for i in range(600)}
+    rows = [(sorted((*t, "home", "inlet", "valve", "new", "replacement", "pn"), key=lambda w: (w[:2] != "no", not w[-1].isdigit(), w)), 10) for t in titles]
+    same = sum(a[:3] == b[:3] for a, b in itertools.combinations(titles, 2))
+    met = listings.similar_size_meetings(spark.createDataFrame(rows, "sorted array<string>, size int"), 80)
+    # One shared word alone, such as the brand, would bring some 18,000 pairs together.
+    assert 0 < same <= met.select("a", "b").distinct().count() < 2_000
+
+
 def test_time_of_share_and_popularity(spark):
     rng = random.Random(8)
     times = sorted(START + dt.timedelta(microseconds=rng.choice([0, 1, 10**6, 10**11]) * rng.randrange(9)) for _ in range(77))
