@@ -4,9 +4,11 @@ who has seen almost the whole catalogue and users without history."""
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from reviewrec.operators.blockscore import ITEM_BLOCK, USER_BLOCK, _blocks, top_unseen
+from reviewrec.operators.blockscore import ITEM_BLOCK, USER_BLOCK, _best_unseen, _blocks, top_unseen, top_unseen_by
+from reviewrec.plans.workspace import shared_folder
 
 
 @pytest.mark.parametrize("sizes", [{"user_block": 3, "item_block": 3}, {"item_block": 17, "tile": 4}, {}])
@@ -41,3 +43,35 @@ def test_copies_stay_few_for_a_million_products():
     for users in (4_000, 10**6, 10**9):
         user_blocks, item_blocks = _blocks(users, 10**6, USER_BLOCK, ITEM_BLOCK, parallelism=4_000)
         assert item_blocks == 8 and user_blocks <= max(1_000, users / USER_BLOCK + 1)
+
+
+def five_grades(users, items):
+    """Scores 0 to 4, many of them equal."""
+    return np.array([[(u * 7 + i * 3) % 5 for i in items["item_idx"]] for u in users["user_idx"]], dtype=float)
+
+
+@pytest.mark.parametrize("item_block", [11, 1_000])
+def test_known_highest_score_gives_the_same_items(spark, item_block):
+    shared_folder(spark)
+    wants, seen = {0: 3, 1: 40, 2: 0, 3: 9, 4: 70}, {(0, 1), (0, 2), (3, 0), (3, 30), (4, 5)}
+    users = spark.createDataFrame([(u,) for u in range(6)], "user_idx int")
+    items = spark.createDataFrame([(i,) for i in range(60)], "item_idx int")
+    found = top_unseen_by(users, items, spark.createDataFrame(list(wants.items()), "user_idx int, n int"),
+                          spark.createDataFrame(sorted(seen), "user_idx int, item_idx int"), five_grades, highest=4.0, item_block=item_block, tile=4)
+    got = [tuple(r) for r in found.collect()]
+    for u, n in wants.items():
+        want = sorted((-((u * 7 + i * 3) % 5), i) for i in range(60) if (u, i) not in seen)[:n]
+        assert sorted((-s, i) for v, i, s in got if v == u)[:n] == want
+
+
+def test_users_with_all_highest_scores_are_not_scored_again():
+    scored = []
+
+    def score(users, items):
+        scored.append(len(users) * len(items))
+        return five_grades(users, items)
+
+    left = pd.DataFrame({"kind": "u", "user_idx": range(20), "item_idx": None, "n": 2})
+    right = pd.DataFrame({"item_idx": range(2_000)})
+    best = _best_unseen(left, right, score, lambda rows: rows, tile=10, highest=4.0)
+    assert len(best) == 40 and set(best["raw_prediction"]) == {4.0} and sum(scored) < 20 * 100
