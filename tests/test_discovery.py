@@ -6,6 +6,7 @@ import math
 import random
 import re
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -147,6 +148,20 @@ def test_listing_duplicates_match_all_pairs(spark):
     assert {(r[0], r[1]): r[2] for r in listings.listing_duplicates(table).collect()} == want and {0.8, 1.0} < set(want.values())
 
 
+def test_reliability_passes_write_no_keys(spark):
+    rng = random.Random(4)
+    users = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ", k=5_000)) for _ in range(100)]
+    rows = [(u, f"p{rng.randrange(20)}", float(rng.randrange(1, 6))) for u in users for _ in range(4)]
+
+    def written():
+        return sum(f.stat().st_size for f in Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("*") if f.is_file())
+
+    before = written()
+    assert conduct.reviewer_reliability(spark.createDataFrame(rows, "user_id string, parent_asin string, rating double")).count() == 100
+    # The keys, 0.5 MB, are written once for their ids, not again in every pass.
+    assert 250_000 < written() - before < 1_000_000
+
+
 def test_titles_meet_only_where_several_words_agree(spark):
     rng = random.Random(6)
     titles = {(f"brand{rng.randrange(10)}", f"part{rng.randrange(10)}", f"for{rng.randrange(10)}", f"no{i}") for i in range(600)}
