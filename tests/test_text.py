@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from reviewrec.functions.text import clean_text, text_length
+from reviewrec.functions.text import clean_text, cleaned, text_length
 from reviewrec.operators import features as feat
 
 CASES = [
@@ -33,6 +33,12 @@ def test_clean_text_is_idempotent_and_letters_only(spark):
     assert all(r.c == r.cc for r in twice)
 
 
+def test_plain_texts_are_cleaned_like_those_with_other_characters():
+    for plain in ["".join(map(chr, range(128))), " \x1f Don't\tbuy \x1c", "x\x00y", "\n"]:
+        assert cleaned(plain.encode()) == cleaned(f"\u00e9{plain}".encode())
+    assert cleaned(b"bad \xff byte") == "bad  byte"
+
+
 def test_tokens_split_on_each_single_separator(spark):
     df = spark.createDataFrame([("great   stars",), ("",), ("caf\u00a0ok",)], "cleaned_text string")
     tokens = [r.tokens for r in feat.tokenize(df).collect()]
