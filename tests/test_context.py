@@ -16,6 +16,15 @@ def test_run_is_shared_and_released(spark, odd):
     assert run.staged.count() == staged.count()
 
 
+def test_ratings_are_staged_without_texts(spark, odd):
+    run = Run(spark, odd)
+    ratings = run.ratings
+    assert "text" not in ratings.columns and "staged" not in run.__dict__
+    assert sorted(map(str, ratings.collect())) == sorted(map(str, run.staged.drop("text").collect()))
+    run.release()
+    assert "ratings" not in run.__dict__
+
+
 def test_a_new_run_object_starts_empty(spark, odd):
     fresh = Run(spark, odd)
     assert not any(k in fresh.__dict__ for k in ("staged", "index", "sentiment", "factors"))
