@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewrec.operators.als import predict_ratings, split_triples
+from reviewrec.operators.sentiment import partitions_for
 from reviewrec.plans import jobs
 from reviewrec.plans.context import Run, run_for
 
@@ -160,3 +161,7 @@ def test_fits_are_sized_by_session_settings(spark, odd):
         spark.conf.unset("spark.reviewrec.factorBlocks")
         spark.conf.unset("spark.reviewrec.sentimentPartitions")
     run.release()
+
+
+def test_no_training_task_grows_with_the_reviews():
+    assert [partitions_for(n) for n in (10, 4_000_000, 4_000_001, 60_000_000)] == [4, 4, 5, 60]
