@@ -50,6 +50,23 @@ def five_grades(users, items):
     return np.array([[(u * 7 + i * 3) % 5 for i in items["item_idx"]] for u in users["user_idx"]], dtype=float)
 
 
+def test_later_products_are_not_read_once_all_users_have_their_best(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        rows_read.add(len(rows))
+        return rows
+
+    def all_best(users, items):
+        return np.full((len(users), len(items)), 1.0)
+
+    users, items = spark.range(3).selectExpr("int(id) user_idx"), spark.range(40_000).selectExpr("int(id) item_idx")
+    wants, seen = users.selectExpr("user_idx", "2 n"), spark.createDataFrame([(0, 0)], "user_idx int, item_idx int")
+    found = top_unseen_by(users, items, wants, seen, all_best, counted, highest=1.0, tile=16).collect()
+    assert sorted((r.user_idx, r.item_idx) for r in found) == [(0, 1), (0, 2), (1, 0), (1, 1), (2, 0), (2, 1)]
+    assert rows_read.value < 10_000
+
+
 @pytest.mark.parametrize("item_block", [11, 1_000])
 def test_known_highest_score_gives_the_same_items(spark, item_block):
     shared_folder(spark)
