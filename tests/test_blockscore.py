@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from reviewrec.operators.blockscore import ITEM_BLOCK, USER_BLOCK, _best_unseen, _blocks, top_unseen, top_unseen_by
+from reviewrec.operators.blockscore import ITEM_BLOCK, USER_BLOCK, FactorSearch, _best_unseen, _blocks, top_unseen, top_unseen_by
 from reviewrec.plans.workspace import shared_folder
 
 
@@ -92,3 +92,29 @@ def test_users_with_all_highest_scores_are_not_scored_again():
     right = pd.DataFrame({"item_idx": range(2_000)})
     best = _best_unseen(left, right, score, lambda rows: rows, tile=10, highest=4.0)
     assert len(best) == 40 and set(best["raw_prediction"]) == {4.0} and sum(scored) < 20 * 100
+
+
+@pytest.mark.parametrize("signed", [False, True])
+def test_factor_search_scores_few_products_and_finds_the_best(signed):
+    rng = np.random.default_rng(3)
+    users, items = (rng.gamma(2, size=(size, 5)).astype(np.float32) - 2 * signed for size in (300, 6_000))
+    items[3_000:] = items[:3_000]  # Equal scores go to the lower id.
+    n = np.sort(rng.integers(1, 12, len(users)))
+    n[-1] = 5_000
+    scores = sum(users[:, k, None] * items[None, :, k] for k in range(5))
+    order = np.argsort(-scores, axis=1, kind="stable")
+    row, col = np.repeat(np.arange(300), 4), order[:, :8:2].ravel()  # Everybody has seen some of their best.
+    search = FactorSearch(users, items)
+    found_row, found_col, score = search.best_unseen(users, n, row, col, tile=512)
+    for u in range(len(users) - 1):
+        want = [i for i in order[u, :40] if i not in order[u, :8:2]][:n[u]]
+        assert found_col[found_row == u].tolist() == want
+        assert np.array_equal(score[found_row == u], scores[u, want])
+    assert (found_row == 299).sum() == 5_000
+    assert search.reach(users, np.sort(scores, axis=1)[:, -20]).mean() < 0.4
+
+
+def test_factor_search_with_equal_products_only():
+    users, items = np.ones((40, 3), np.float32), np.ones((60_000, 3), np.float32)
+    row, col, _ = FactorSearch(users, items).best_unseen(users, np.full(40, 2), np.arange(40), np.zeros(40, int), tile=512)
+    assert row.tolist() == np.repeat(np.arange(40), 2).tolist() and col.tolist() == [1, 2] * 40
