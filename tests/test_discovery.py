@@ -33,6 +33,14 @@ def test_similar_products_match_all_pairs(spark, paired_likes):
     assert {tuple(r) for r in similar.similar_products(table, 5, paired_likes).collect()} == want
 
 
+def test_products_are_paired_by_numbers_in_the_order_of_their_keys(spark):
+    likes = spark.createDataFrame([("u", "b"), ("v", "b"), ("u", "B"), ("v", "é"), ("w", "a ")], "user_id string, parent_asin string")
+    numbered, products = similar.numbered_products(likes)
+    assert numbered.dtypes == [("user_id", "string"), ("product", "int")]
+    assert {tuple(r) for r in numbered.collect()} == {("u", 2), ("v", 2), ("u", 0), ("v", 3), ("w", 1)}
+    assert dict(products.collect()) == {"B": 0, "a ": 1, "b": 2, "é": 3}
+
+
 def reviews(seed, n=400, users=12, products=9):
     """Made-up records: reviews sent again with changes, exact copies, invalid rows and equal times."""
     rng = random.Random(seed)
