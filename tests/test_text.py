@@ -1,5 +1,7 @@
 """Cleaning, tokenising, stop words and hashed term counts on hand-made rows."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from reviewrec.functions.text import clean_text, text_length
@@ -33,6 +35,15 @@ def test_clean_text_is_idempotent_and_letters_only(spark):
     assert all(r.c == r.cc for r in twice)
 
 
+def test_cleaning_many_texts_takes_seconds(spark):
+    # 48 million characters in one task.
+    text = F.concat(F.repeat(F.lit("It's a good one, and it works well! "), 6), F.col("id").cast("string"))
+    start = time.monotonic()
+    cleaned = spark.range(0, 220_000, 1, 1).select(clean_text(text).alias("c"))
+    assert cleaned.agg(F.sum(F.length("c"))).first()[0] == 220_000 * (6 * 33 - 1)
+    assert time.monotonic() - start < 16
+
+
 def test_tokens_split_on_each_single_separator(spark):
     df = spark.createDataFrame([("great   stars",), ("",), ("caf\u00a0ok",)], "cleaned_text string")
     tokens = [r.tokens for r in feat.tokenize(df).collect()]
