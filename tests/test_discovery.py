@@ -282,3 +282,16 @@ def test_topics_separate_themes_and_predict_held_out_words(spark):
     assert all((likeliest[w] == pump) == (i % 2 == 0) for i, words in rows[:150] for w in words)
     by_mix, by_frequency = topics.held_out_likelihood(model, weights, test)
     assert by_mix > by_frequency + 0.4
+
+
+def test_mixes_of_many_rows_at_once_are_those_of_each_row_alone():
+    rng = np.random.default_rng(3)
+    sizes, by_word, prior = rng.integers(0, 40, 300), rng.random((50, 4)).astype(np.float32), np.array([0.1, 0.2, 0.3, 0.4])
+    words, counts = rng.integers(0, 50, sizes.sum()), rng.integers(1, 4, sizes.sum()).astype(np.float32)
+    found, ends = topics.infer_mixes(sizes, words, counts, by_word, prior, tolerance=1e-5, most_rounds=2_000), np.cumsum(sizes)
+    for i, (size, end) in enumerate(zip(sizes, ends)):
+        of, n = by_word[words[end - size:end]].astype(float), counts[end - size:end]
+        theta = np.exp(topics._digamma(found[i].astype(float)))
+        # Weights that no longer move satisfy their own equation, and add up to the prior and all words.
+        assert np.allclose(found[i], prior + theta * ((n / (of @ theta)) @ of), atol=1e-3)
+        assert abs(found[i].sum() - prior.sum() - n.sum()) < 1e-2

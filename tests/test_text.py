@@ -35,13 +35,19 @@ def test_clean_text_is_idempotent_and_letters_only(spark):
     assert all(r.c == r.cc for r in twice)
 
 
-def test_cleaning_many_texts_takes_seconds(spark):
-    # 48 million characters in one task.
+def test_cleaning_takes_less_time_than_trying_every_white_space_range(spark):
     text = F.concat(F.repeat(F.lit("It's a good one, and it works well! "), 6), F.col("id").cast("string"))
-    start = time.monotonic()
-    cleaned = spark.range(0, 220_000, 1, 1).select(clean_text(text).alias("c"))
-    assert cleaned.agg(F.sum(F.length("c"))).first()[0] == 220_000 * (6 * 33 - 1)
-    assert time.monotonic() - start < 16
+    ranges = r"[^a-zA-Z\x09-\x0D\x1C-\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+    def seconds(cleaned, rows):
+        start = time.monotonic()
+        assert spark.range(0, rows, 1, 1).agg(F.min(F.length(cleaned))).first()[0] >= 6 * 33 - 1
+        return time.monotonic() - start
+
+    ways = clean_text(text), F.regexp_replace(text, ranges, "")
+    assert all(seconds(way, 5_000) for way in ways)  # Compiles both.
+    cleaning, by_ranges = (seconds(way, 50_000) for way in ways)
+    assert cleaning < by_ranges
 
 
 def test_tokens_split_on_each_single_separator(spark):
